@@ -288,7 +288,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit(split_rows: DataFrame, settings: model.ForestSettings = model.ForestSettings()):
     train = split_rows.where(~F.col("is_test"))
-    return model.fit_forest(train, settings)
+    return model.fit_price_forest(train, settings)
 
 
 def forest_fit_predict(spark: SparkSession, folder: str) -> DataFrame:

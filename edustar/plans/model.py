@@ -1,30 +1,28 @@
 """The price model: session duration as the only feature, price as the target.
 
 Rows are split 80/20 with an exact, seeded, partition-independent test size
-(``operators.sampling``), a 100-tree MLlib regression forest is fitted on the
-training rows, and test error is reported as MSE and R-squared.
+(``operators.sampling``), a 100-tree bootstrap regression forest is fitted on
+the training rows (``operators.forest``), and test error is reported as MSE
+and R-squared.
 
-Forest settings follow the analysis: bootstrap sampling, every feature at
-every split, leaves of one row, trees as deep as Spark allows (30), and enough
-bins that every midpoint between two distinct durations is a split candidate.
+Forest settings follow the analysis: 100 trees, seed 42, bootstrap sampling,
+every feature at every split (there is one), any midpoint between two
+distinct durations a split candidate, unlimited depth and leaves of one row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edustar.operators.forest import StepForest, fit_forest
 from edustar.operators.sampling import split_train_test
 from edustar.plans.star import MASTER_ORDER
 
 FEATURE = "session_duration_min"
 TARGET = "price_pkr"
-SPARK_MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
@@ -33,12 +31,7 @@ class ForestSettings:
 
     num_trees: int = 100
     seed: int = 42
-    max_depth: int = SPARK_MAX_DEPTH
-    min_instances_per_node: int = 1
-    feature_subset_strategy: str = "all"
-    bootstrap: bool = True
-    max_bins: int | None = None  # None: one bin per distinct feature value
-    max_memory_mb: int = 1024
+    max_depth: int | None = None  # None: grow until leaves are pure or hold one duration
 
 
 def feature_target(master: DataFrame) -> DataFrame:
@@ -60,39 +53,22 @@ def split(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     return split_train_test(rows, MASTER_ORDER + [FEATURE, TARGET], fraction, seed, "is_test")
 
 
-def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=[FEATURE], outputCol="_features", handleInvalid="error").transform(df)
-
-
-def distinct_feature_values(train: DataFrame) -> int:
-    return int(train.agg(F.count_distinct(FEATURE).alias("n")).first()["n"] or 0)
-
-
-def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestRegressionModel:
-    """Fit the forest on training rows (columns ``session_duration_min`` and ``price_pkr``)."""
-    bins = settings.max_bins or max(32, distinct_feature_values(train) + 1)
-    forest = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol=TARGET,
-        predictionCol="prediction",
-        numTrees=settings.num_trees,
-        maxDepth=settings.max_depth,
-        maxBins=bins,
-        minInstancesPerNode=settings.min_instances_per_node,
-        featureSubsetStrategy=settings.feature_subset_strategy,
-        bootstrap=settings.bootstrap,
-        subsamplingRate=1.0,
+def fit_price_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> StepForest:
+    """Fit the forest on training rows (master position, duration and price)."""
+    return fit_forest(
+        train,
+        FEATURE,
+        TARGET,
+        MASTER_ORDER,
+        num_trees=settings.num_trees,
         seed=settings.seed,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        maxMemoryInMB=settings.max_memory_mb,
+        max_depth=settings.max_depth,
     )
-    return forest.fit(_assemble(train.select(FEATURE, TARGET)))
 
 
-def predict(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
-    """Score rows: adds ``prediction``; the model goes to executors, rows stay distributed."""
-    return model.transform(_assemble(rows)).drop("_features")
+def predict(forest: StepForest, rows: DataFrame) -> DataFrame:
+    """Score rows: adds ``prediction``; rows stay distributed, the small model goes to the tasks."""
+    return rows.withColumn("prediction", forest.predict_column(F.col(FEATURE)))
 
 
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -115,8 +91,3 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
     )
     mse = F.when(F.col("n") > 0, F.col("_sse") / F.col("n"))
     return agg.select(F.col("n").cast("long"), mse.cast("double").alias("mse"), r2.cast("double").alias("r2"))
-
-
-def features_as_array(df: DataFrame, col: str = "_features") -> DataFrame:
-    """Unpack an ML vector column into array<double> (for storage or comparison)."""
-    return df.withColumn(col, vector_to_array(F.col(col)))
