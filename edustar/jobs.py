@@ -20,11 +20,15 @@ from edustar.operators.joins import enrich
 from edustar.operators.sampling import sample_exact
 from edustar.plans import merges, model, quality, star
 from edustar.session import materialize, output_dir, write_table
+from edustar.sources import workbooks
 from edustar.sources.sheets import (
     PROFILE_HEADERS,
+    PROFILE_LAYOUT,
     REVENUE_HEADERS,
+    REVENUE_LAYOUT,
     read_profile_rows,
     read_revenue_rows,
+    read_workbook_files,
 )
 
 HISTOGRAM_BINS = 20
@@ -477,3 +481,42 @@ def fact_file_reload(spark: SparkSession, folder: str) -> DataFrame:
         f"{out}/fact",
     )
     return fact
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def _landing_kind(path_col: str = "path"):
+    """The folder kind of a landed file: the folder right under ``landing/``."""
+    return F.regexp_extract(F.col(path_col), r"(?:^|/)landing/([^/]+)/[^/]*$", 1)
+
+
+def workbook_header_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The header row of every readable landed workbook, one row per header cell."""
+    return workbooks.header_inventory(read_workbook_files(spark, folder))
+
+
+def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that cannot be decoded as workbooks, to quarantine them."""
+    return workbooks.unreadable_workbooks(read_workbook_files(spark, folder))
+
+
+def side_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of the competitive-analysis and operational-metrics workbooks, with their headers."""
+    files = read_workbook_files(spark, folder).where(_landing_kind().isin("competitive", "operations"))
+    return workbooks.decode_cells(files)
+
+
+def workbooks_to_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode landed revenue and profile workbooks, write them and the star schema; return the fact rows."""
+    files = read_workbook_files(spark, folder)
+    out = output_dir(spark, "workbooks")
+    write_table(workbooks.unreadable_workbooks(files), f"{out}/unreadable_workbooks")
+    revenue = write_table(
+        workbooks.decode_rows(files.where(_landing_kind() == "revenue"), REVENUE_LAYOUT), f"{out}/revenue_rows"
+    )
+    profiles = write_table(
+        workbooks.decode_rows(files.where(_landing_kind() == "profiles"), PROFILE_LAYOUT), f"{out}/profile_rows"
+    )
+    tables = build_star_schema(star.revenue_sheet(revenue), star.profile_sheet(profiles), f"{out}/star")
+    return tables["fact"]

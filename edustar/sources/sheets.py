@@ -121,3 +121,17 @@ def as_sheet(df: DataFrame, headers: dict[str, str]) -> DataFrame:
     would otherwise treat as one name) stay distinct.
     """
     return df.select(*headers.keys()).toDF(*headers.values())
+
+
+def _layout(headers: dict[str, str], schema: T.StructType) -> list[tuple[str, str, str]]:
+    kinds = {T.DoubleType(): "double", T.StringType(): "string", T.TimestampNTZType(): "timestamp_ntz"}
+    return [
+        (headers[f.name], f.name, kinds[f.dataType])
+        for f in schema.fields
+        if f.name not in ("source_file", "sheet_row")
+    ]
+
+
+# How the decoded workbook columns map to the row tables: (sheet header, column, type).
+REVENUE_LAYOUT = _layout(REVENUE_HEADERS, REVENUE_SCHEMA)
+PROFILE_LAYOUT = _layout(PROFILE_HEADERS, PROFILE_SCHEMA)
