@@ -520,3 +520,40 @@ def workbooks_to_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     )
     tables = build_star_schema(star.revenue_sheet(revenue), star.profile_sheet(profiles), f"{out}/star")
     return tables["fact"]
+
+
+# ---------------------------------------------------------------- whole analysis
+
+
+def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis once: star schema, price model and the four chart datasets, all written.
+
+    Master is built and written once; every other output reads the written
+    tables, and the forest is fitted once. Returns one summary row.
+    """
+    revenue, profiles = _tables(spark, folder)
+    out = output_dir(spark, "report")
+    tables = build_star_schema(star.revenue_sheet(revenue), star.profile_sheet(profiles), f"{out}/star")
+    master, fact, users = tables["master"], tables["fact"], tables["user_dimension"]
+    histogram = write_table(reports.histogram(fact, "price_pkr", HISTOGRAM_BINS), f"{out}/price_histogram")
+    ages = write_table(
+        reports.value_counts(users, "age_group").select("age_group", F.col("count").cast("long")), f"{out}/age_group_counts"
+    )
+    write_table(reports.points(master, "price_pkr", "session_duration_min"), f"{out}/price_duration_points")
+    rows = materialize(model.split(model.model_rows(master)))
+    metrics = evaluate_price_model(rows, f"{out}/test_predictions").first()
+    test_points = spark.read.parquet(f"{out}/test_predictions")
+    write_table(reports.value_range(test_points, "label"), f"{out}/identity_line_bounds")
+    counts = {
+        "fact_rows": fact.count(),
+        "user_rows": users.count(),
+        "product_rows": tables["product_dimension"].count(),
+    }
+    hist_total = histogram.agg(F.sum("count")).first()[0] or 0
+    age_total = ages.agg(F.sum("count")).first()[0] or 0
+    if hist_total != counts["fact_rows"] or age_total != counts["user_rows"]:
+        raise AssertionError("chart totals disagree with the star schema")
+    summary = [(counts["fact_rows"], counts["user_rows"], counts["product_rows"], metrics["n_test"], metrics["mse"], metrics["r2"])]
+    return spark.createDataFrame(
+        summary, "fact_rows bigint, user_rows bigint, product_rows bigint, test_rows bigint, mse double, r2 double"
+    )
