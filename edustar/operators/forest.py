@@ -2,20 +2,22 @@
 
 With a single feature, a regression tree only ever compares the feature with
 thresholds between distinct values, so everything a tree needs from the rows
-is, per distinct feature value, the bootstrap weight, the weighted sum of the
-target and the target's range. The fit therefore takes one pass over the rows:
-
-1. **Bootstrap weights in Spark.** Each row is repeated once per tree and
-   given a Poisson(1) weight drawn from a hash of (seed, row identity, tree),
-   so the draw is the same on every partitioning and every task retry. The
-   weights, weighted sums and target ranges are aggregated per (tree, value)
-   with partial aggregation: each task sends at most trees x distinct values
-   rows to the shuffle, however many rows it reads.
+is, per distinct feature value, the total bootstrap weight and the weighted
+sum of the target. The fit therefore takes one pass over the rows:
+
+1. **Bootstrap weights, combined in each task.** Each row gets, for every
+   tree, a Poisson(1) weight drawn from a hash of (seed, row identity, tree),
+   so the draw is the same on every partitioning and every task retry. Each
+   task adds the weights and weighted targets up per (tree, value) with
+   NumPy over Arrow batches and emits only those sums (at most trees x
+   distinct values rows, however many rows it reads); Spark adds the partial
+   sums up per (tree, value).
 2. **Exact trees per group.** ``applyInPandas`` grouped by tree builds each
    tree from its value table (at most one row per distinct value): every
    midpoint between two neighbouring values present in a node is a candidate,
    the split with the largest squared-error reduction wins, and nodes split
-   until they are pure, hold one value, or reach ``max_depth``.
+   until they hold one value or reach ``max_depth``. (Splitting a node whose
+   targets are all equal leaves its predictions unchanged.)
 3. **Prediction.** A tree on one feature is a step function; the forest is
    kept as each tree's leaf upper bounds and leaf means (at most one leaf per
    distinct training value per tree) and scored with a vectorized pandas UDF.
@@ -29,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,28 +41,78 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POISSON_TERMS = 16
+_MASK64 = (1 << 64) - 1
 
 
-def _poisson_one_cdf() -> list[float]:
+def _poisson_one_cdf() -> np.ndarray:
     """Cumulative probabilities of a Poisson(1) variable at 0, 1, ..., 15."""
     out, total = [], 0.0
     for k in range(_POISSON_TERMS):
         total += math.exp(-1.0) / math.factorial(k)
         out.append(total)
-    return out
-
-
-def poisson_weight(u: Column) -> Column:
-    """Poisson(1) draw from a uniform [0, 1) value by inverting the CDF."""
-    expr = F.lit(_POISSON_TERMS)
-    for k, c in reversed(list(enumerate(_poisson_one_cdf()))):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
-
+    return np.asarray(out)
+
+
+def _mix64(z: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer on uint64 arrays (wrapping arithmetic)."""
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return z ^ (z >> np.uint64(31))
+
+
+def poisson_weights(keys: np.ndarray, tree: int) -> np.ndarray:
+    """Poisson(1) bootstrap weights of rows (by 64-bit key) in one tree."""
+    offset = np.uint64(((tree + 1) * 0x9E3779B97F4A7C15) & _MASK64)
+    with np.errstate(over="ignore"):
+        bits = _mix64(keys + offset)
+    u = (bits >> np.uint64(11)).astype(np.float64) * (1.0 / float(1 << 53))
+    return np.searchsorted(_poisson_one_cdf(), u, side="right").astype(np.float64)
+
+
+STATS_SCHEMA = "tree int, x double, w double, wy double"
+
+
+def _partition_stats(num_trees: int):
+    arrow_schema = pa.schema([("tree", pa.int32()), ("x", pa.float64()), ("w", pa.float64()), ("wy", pa.float64())])
+
+    def run(batches):
+        index: dict[float, int] = {}
+        w_sum = np.zeros((num_trees, 64))
+        wy_sum = np.zeros((num_trees, 64))
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = batch.column("x").to_numpy(zero_copy_only=False).astype(float)
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
+            keys = batch.column("_key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            values, inverse = np.unique(x, return_inverse=True)
+            cols = np.fromiter((index.setdefault(v, len(index)) for v in values.tolist()), dtype=np.int64, count=len(values))
+            if len(index) > w_sum.shape[1]:
+                grow = max(len(index), 2 * w_sum.shape[1]) - w_sum.shape[1]
+                w_sum = np.pad(w_sum, ((0, 0), (0, grow)))
+                wy_sum = np.pad(wy_sum, ((0, 0), (0, grow)))
+            col_of_row = cols[inverse]
+            width = w_sum.shape[1]
+            for t in range(num_trees):
+                w = poisson_weights(keys, t)
+                w_sum[t] += np.bincount(col_of_row, weights=w, minlength=width)
+                wy_sum[t] += np.bincount(col_of_row, weights=w * y, minlength=width)
+        if not index:
+            return
+        xs = np.fromiter(index.keys(), dtype=float, count=len(index))
+        n = len(xs)
+        trees, cols = np.nonzero(w_sum[:, :n] > 0)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(trees.astype(np.int32)),
+                pa.array(xs[cols]),
+                pa.array(w_sum[trees, cols]),
+                pa.array(wy_sum[trees, cols]),
+            ],
+            schema=arrow_schema,
+        )
 
-def _uniform(h: Column) -> Column:
-    """The top 53 bits of a 64-bit hash as a double in [0, 1)."""
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2**53))
+    return run
 
 
 def bootstrap_value_stats(
@@ -70,26 +123,14 @@ def bootstrap_value_stats(
     num_trees: int,
     seed: int,
 ) -> DataFrame:
-    """Per (tree, feature value): bootstrap weight, weighted label sum, label min and max.
-
-    Rows with a zero weight in a tree are left out of that tree.
-    """
-    row_key = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
-    per_tree = rows.select(
+    """Per (tree, feature value): total bootstrap weight and weighted label sum (weight > 0 only)."""
+    keyed = rows.select(
         F.col(feature).cast("double").alias("x"),
         F.col(label).cast("double").alias("y"),
-        row_key.alias("_key"),
-        F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree"),
-    )
-    weighted = per_tree.select(
-        "tree", "x", "y", poisson_weight(_uniform(F.xxhash64(F.col("_key"), F.col("tree")))).alias("w")
-    ).where(F.col("w") > 0)
-    return weighted.groupBy("tree", "x").agg(
-        F.sum("w").cast("double").alias("w"),
-        F.sum(F.col("w") * F.col("y")).alias("wy"),
-        F.min("y").alias("ymin"),
-        F.max("y").alias("ymax"),
+        F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]).alias("_key"),
     )
+    partial = keyed.mapInArrow(_partition_stats(num_trees), STATS_SCHEMA)
+    return partial.groupBy("tree", "x").agg(F.sum("w").alias("w"), F.sum("wy").alias("wy"))
 
 
 def _midpoint(lo: float, hi: float) -> float:
@@ -97,7 +138,7 @@ def _midpoint(lo: float, hi: float) -> float:
     return lo if (mid == hi or math.isinf(mid)) else mid
 
 
-def grow_tree(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ymin: np.ndarray, ymax: np.ndarray, max_depth: int | None):
+def grow_tree(x: np.ndarray, w: np.ndarray, wy: np.ndarray, max_depth: int | None):
     """Leaves of one exact regression tree over sorted distinct values, left to right.
 
     Returns (upper bounds, leaf means): a value v falls in the first leaf whose
@@ -114,8 +155,7 @@ def grow_tree(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ymin: np.ndarray, ym
         a, b, depth = stack.pop()
         total_w = cw[b] - cw[a]
         total_wy = cwy[b] - cwy[a]
-        pure = ymax[a:b].max() == ymin[a:b].min()
-        if b - a < 2 or pure or (max_depth is not None and depth >= max_depth):
+        if b - a < 2 or (max_depth is not None and depth >= max_depth):
             uppers.append(_midpoint(x[b - 1], x[b]) if b < n else math.inf)
             means.append(total_wy / total_w)
             continue
@@ -134,8 +174,13 @@ def grow_tree(x: np.ndarray, w: np.ndarray, wy: np.ndarray, ymin: np.ndarray, ym
 LEAF_SCHEMA = "tree int, leaf int, upper double, value double"
 
 
-def fit_trees(stats: DataFrame, max_depth: int | None) -> DataFrame:
-    """Grow every tree from its value table, in parallel across trees; one row per leaf."""
+def fit_trees(stats: DataFrame, max_depth: int | None, num_trees: int) -> DataFrame:
+    """Grow every tree from its value table, in parallel across trees; one row per leaf.
+
+    The value tables are hash-partitioned by tree into up to ``num_trees``
+    partitions first, so trees grow in parallel (an explicit partition count
+    is kept by adaptive execution, which would merge such small partitions).
+    """
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("x", kind="mergesort")
@@ -143,8 +188,6 @@ def fit_trees(stats: DataFrame, max_depth: int | None) -> DataFrame:
             pdf["x"].to_numpy(float),
             pdf["w"].to_numpy(float),
             pdf["wy"].to_numpy(float),
-            pdf["ymin"].to_numpy(float),
-            pdf["ymax"].to_numpy(float),
             max_depth,
         )
         tree = int(pdf["tree"].iloc[0])
@@ -152,7 +195,9 @@ def fit_trees(stats: DataFrame, max_depth: int | None) -> DataFrame:
             {"tree": tree, "leaf": np.arange(len(uppers), dtype="int32"), "upper": uppers, "value": means}
         )
 
-    return stats.groupBy("tree").applyInPandas(grow, LEAF_SCHEMA)
+    parallelism = stats.sparkSession.sparkContext.defaultParallelism
+    spread = stats.repartition(max(1, min(num_trees, 4 * parallelism)), "tree")
+    return spread.groupBy("tree").applyInPandas(grow, LEAF_SCHEMA)
 
 
 @dataclass
@@ -199,7 +244,7 @@ def fit_forest(
     number of training rows.
     """
     stats = bootstrap_value_stats(rows, feature, label, identity, num_trees, seed)
-    leaves = fit_trees(stats, max_depth).toPandas()
+    leaves = fit_trees(stats, max_depth, num_trees).toPandas()
     if leaves.empty:
         raise ValueError("cannot fit a forest on no rows")
     uppers, values = [], []

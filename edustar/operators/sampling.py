@@ -4,7 +4,8 @@ Rows are ranked by a 64-bit hash of a seed and their identity columns, so the
 choice depends only on the rows themselves, never on partitioning or retries.
 Picking exactly the k lowest-ranked rows without a single-partition sort:
 
-1. the top ``prefix_bits`` bits of each hash name a prefix bucket;
+1. the top ``prefix_bits`` bits of each hash name a prefix bucket (about
+   sqrt(n) buckets by default);
 2. rows are counted per prefix (partial aggregation; at most 2**prefix_bits
    small rows), and running totals over that small table find the one
    boundary prefix where the k-th row falls, and how many of its rows to take;
@@ -23,7 +24,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_PREFIX_BITS = 20
+MAX_PREFIX_BITS = 24
+
+
+def prefix_bits_for(n: int) -> int:
+    """About sqrt(n) prefixes of about sqrt(n) rows: both the prefix table and the boundary stay small."""
+    return max(4, min(MAX_PREFIX_BITS, int(round(math.log2(max(n, 2)) / 2))))
 
 
 def _boundary(scored: DataFrame, k_of_n: Callable[[Column], Column]) -> tuple[int, int, int]:
@@ -51,13 +57,16 @@ def flag_lowest(
     seed: int,
     k_of_n: Callable[[Column], Column],
     flag: str,
-    prefix_bits: int = DEFAULT_PREFIX_BITS,
+    prefix_bits: int | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: true on exactly ``k_of_n(n)`` rows, those with the lowest seeded hash.
 
-    ``df`` is read twice (once to count, once to emit); pass a materialized
-    table (written or checkpointed) when it is expensive to compute.
+    ``df`` is read a few times (to count, to find the boundary, to emit);
+    pass a materialized table (written or checkpointed) when it is expensive
+    to compute.
     """
+    if prefix_bits is None:
+        prefix_bits = prefix_bits_for(df.count())
     h: Column = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
     # Shift the signed hash into unsigned order so prefixes sort like the hash does.
     scored = df.withColumn("_h", h).withColumn(
@@ -89,7 +98,7 @@ def split_train_test(
     fraction: float = 0.2,
     seed: int = 42,
     flag: str = "is_test",
-    prefix_bits: int = DEFAULT_PREFIX_BITS,
+    prefix_bits: int | None = None,
 ) -> DataFrame:
     """Seeded, unstratified split with exactly ``ceil(fraction * n)`` rows flagged as test."""
     return flag_lowest(df, identity, seed, lambda n: holdout_size_expr(n, fraction), flag, prefix_bits)
@@ -100,7 +109,7 @@ def sample_exact(
     identity: list[str],
     k: int,
     seed: int = 42,
-    prefix_bits: int = DEFAULT_PREFIX_BITS,
+    prefix_bits: int | None = None,
 ) -> DataFrame:
     """A uniform sample without replacement of exactly ``min(k, n)`` rows, fixed by seed and rows."""
     flagged = flag_lowest(df, identity, seed, lambda n: F.least(F.lit(k).cast("long"), n), "_in_sample", prefix_bits)
