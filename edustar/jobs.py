@@ -557,3 +557,71 @@ def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         summary, "fact_rows bigint, user_rows bigint, product_rows bigint, test_rows bigint, mse double, r2 double"
     )
+
+
+# ---------------------------------------------------------------- single steps of master
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rows decoded from the landed revenue workbooks (first sheet, first row as header)."""
+    files = read_workbook_files(spark, folder).where(_landing_kind() == "revenue")
+    return workbooks.decode_rows(files, REVENUE_LAYOUT)
+
+
+def profile_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile rows decoded from the landed profile workbooks."""
+    files = read_workbook_files(spark, folder).where(_landing_kind() == "profiles")
+    return workbooks.decode_rows(files, PROFILE_LAYOUT)
+
+
+def rename_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue rows under their sheet headers with the key header ``User_ID`` renamed ``user_id``."""
+    sheet = star.revenue_sheet(read_revenue_rows(spark, folder))
+    return columns.rename_exact(sheet, {star.LEFT_KEY: star.RIGHT_KEY})
+
+
+def join_suffix_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The headers both sheets spell identically, suffixed ``_revenue`` and ``_user``, with the join keys.
+
+    Sales are paired with their users' profiles as in master; the columns
+    returned are the two keys and every column that received a suffix.
+    """
+    revenue, profiles = _tables(spark, folder)
+    joined = enrich(
+        star.revenue_sheet(revenue),
+        columns.normalize_headers(star.profile_sheet(profiles)),
+        star.LEFT_KEY,
+        star.RIGHT_KEY,
+        star.SUFFIXES,
+        left_identity=["source_file", "sheet_row"],
+    )
+    names = list(joined.columns)
+    keep = [i for i, c in enumerate(names) if c.endswith(star.SUFFIXES[0]) or c.endswith(star.SUFFIXES[1])]
+    keys = [names.index(star.LEFT_KEY), names.index(star.RIGHT_KEY)]
+    positional = joined.toDF(*[f"_c{i}" for i in range(len(names))])
+    return positional.select(
+        *[F.col(f"_c{i}").alias(names[i]) for i in keep],
+        F.col(f"_c{keys[0]}").alias("sale_user_key"),
+        F.col(f"_c{keys[1]}").alias("profile_user_key"),
+    )
+
+
+def dedupe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale joined to its profiles after the header fixes (drop, rename, normalize, keep leftmost), before any fill."""
+    revenue, profiles = _tables(spark, folder)
+    joined = enrich(
+        star.revenue_sheet(revenue),
+        columns.normalize_headers(star.profile_sheet(profiles)),
+        star.LEFT_KEY,
+        star.RIGHT_KEY,
+        star.SUFFIXES,
+        left_identity=["source_file", "sheet_row"],
+    )
+    joined = columns.drop_if_present(joined, [star.RIGHT_KEY + star.SUFFIXES[1]])
+    joined = columns.normalize_headers(columns.rename_exact(joined, {star.LEFT_KEY: star.RIGHT_KEY}))
+    return columns.keep_leftmost(joined)
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Master projected to the user dimension's columns, one row per master row (before first-row dedupe)."""
+    return columns.project(_master(spark, folder), ["user_id", *star.USER_ATTRIBUTES])
