@@ -281,8 +281,9 @@ def feature_target(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows with ``is_test``; master is computed once, into a checkpoint the split reads."""
     rows = materialize(model.model_rows(_master(spark, folder)))
-    return materialize(model.split(rows))
+    return model.split(rows)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,7 +541,7 @@ def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
         reports.value_counts(users, "age_group").select("age_group", F.col("count").cast("long")), f"{out}/age_group_counts"
     )
     write_table(reports.points(master, "price_pkr", "session_duration_min"), f"{out}/price_duration_points")
-    rows = materialize(model.split(model.model_rows(master)))
+    rows = model.split(materialize(model.model_rows(master)))
     metrics = evaluate_price_model(rows, f"{out}/test_predictions").first()
     test_points = spark.read.parquet(f"{out}/test_predictions")
     write_table(reports.value_range(test_points, "label"), f"{out}/identity_line_bounds")

@@ -60,13 +60,18 @@ def _mix64(z: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def poisson_weights(keys: np.ndarray, tree: int) -> np.ndarray:
-    """Poisson(1) bootstrap weights of rows (by 64-bit key) in one tree."""
-    offset = np.uint64(((tree + 1) * 0x9E3779B97F4A7C15) & _MASK64)
+def _tree_offsets(trees: np.ndarray) -> np.ndarray:
+    return ((trees.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint64)
+
+
+def poisson_weights(keys: np.ndarray, trees) -> np.ndarray:
+    """Poisson(1) bootstrap weights of rows (by 64-bit key): shape (rows,) for one tree, (rows, trees) for many."""
+    tree_ids = np.atleast_1d(np.asarray(trees, dtype=np.int64))
     with np.errstate(over="ignore"):
-        bits = _mix64(keys + offset)
+        bits = _mix64(keys.astype(np.uint64)[:, None] + _tree_offsets(tree_ids)[None, :])
     u = (bits >> np.uint64(11)).astype(np.float64) * (1.0 / float(1 << 53))
-    return np.searchsorted(_poisson_one_cdf(), u, side="right").astype(np.float64)
+    w = np.searchsorted(_poisson_one_cdf(), u, side="right").astype(np.float64)
+    return w[:, 0] if np.ndim(trees) == 0 else w
 
 
 STATS_SCHEMA = "tree int, x double, w double, wy double"
