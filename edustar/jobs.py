@@ -463,17 +463,24 @@ def product_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_file_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet files loaded per file (a re-delivered file replaces its copy); fact rows with sale position."""
+    """Sheet files loaded file by file in name order; a re-delivered file replaces its copy.
+
+    Files are loaded in two deliveries (the first half of the names, then
+    all files again, as a re-delivery would), each replacing what earlier
+    loads brought from the same file names. Returns the fact rows with the
+    sale's position, written.
+    """
     revenue, profiles = _tables(spark, folder)
     out = output_dir(spark, "reload")
-    loaded_revenue = merges.load_files(revenue, f"{out}/revenue_rows")
-    loaded_profiles = merges.load_files(profiles, f"{out}/profile_rows")
-    merges.record_loads(loaded_revenue, "revenue", f"{out}/load_log")
-    merges.record_loads(loaded_profiles, "profiles", f"{out}/load_log")
-    revenue_back = loaded_revenue.select(*REVENUE_HEADERS)
-    profiles_back = loaded_profiles.select(*PROFILE_HEADERS)
-    master = star.master_table(revenue_back, profiles_back)
-    fact = write_table(
+    for kind, rows in (("revenue", revenue), ("profiles", profiles)):
+        first = merges.first_files(rows)
+        for delivery in (rows.join(F.broadcast(first), "source_file", "left_semi"), rows):
+            merges.load_files(delivery, f"{out}/{kind}_rows")
+            merges.record_loads(delivery.select("source_file"), kind, f"{out}/load_log")
+    loaded_revenue = spark.read.parquet(f"{out}/revenue_rows").select(*REVENUE_HEADERS)
+    loaded_profiles = spark.read.parquet(f"{out}/profiles_rows").select(*PROFILE_HEADERS)
+    master = star.master_table(loaded_revenue, loaded_profiles)
+    return write_table(
         master.select(
             F.col("source_file_revenue").alias("source_file"),
             F.col("sheet_row_revenue").alias("sheet_row"),
@@ -481,7 +488,6 @@ def fact_file_reload(spark: SparkSession, folder: str) -> DataFrame:
         ),
         f"{out}/fact",
     )
-    return fact
 
 
 # ---------------------------------------------------------------- workbooks
