@@ -55,8 +55,3 @@ def fold_spelling(col: Column) -> Column:
     """Case- and white-space-insensitive form of a text: trimmed, inner runs to one space, lower case."""
     trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
     return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
-
-
-def row_hash(seed: int, *cols: str) -> Column:
-    """A 64-bit hash of a seed and a row's identity columns; stable across partitionings."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

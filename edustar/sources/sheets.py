@@ -70,10 +70,6 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 
-# Columns that carry sheet order; every "first row" rule sorts on them.
-ORDER_COLUMNS = ["source_file", "sheet_row"]
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

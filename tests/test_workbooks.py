@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import os
+import tempfile
 import zipfile
 
 import pytest
@@ -126,3 +128,16 @@ def test_decoded_rows(files):
     assert fourth.user_id is None and fourth.sale_date is None and fourth.price_pkr == 250.0
     assert fourth.product_category is None
     assert rows[("landing/revenue/b.xlsx", 1)].sale_date == when
+
+
+def test_reading_a_landing_folder(spark):
+    folder = tempfile.mkdtemp(prefix="edustar-landing-")
+    os.makedirs(f"{folder}/revenue")
+    with open(f"{folder}/revenue/a.xlsx", "wb") as fh:
+        fh.write(revenue_workbook())
+    with open(f"{folder}/revenue/notes.txt", "w") as fh:
+        fh.write("not a workbook")
+    files = workbooks.read_landing_folder(spark, folder)
+    assert files.count() == 1
+    rows = workbooks.decode_rows(files, REVENUE_LAYOUT).collect()
+    assert len(rows) == 3 and rows[0].source_file.endswith("/revenue/a.xlsx")
