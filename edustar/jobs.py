@@ -18,7 +18,7 @@ from edustar.operators import clean, columns, reports
 from edustar.operators.dedupe import keep_first
 from edustar.operators.joins import enrich
 from edustar.operators.sampling import sample_exact
-from edustar.plans import merges, model, quality, star
+from edustar.plans import merges, model, preview, quality, star
 from edustar.session import materialize, output_dir, write_table
 from edustar.sources import workbooks
 from edustar.sources.sheets import (
@@ -190,18 +190,11 @@ def sheets_to_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First five fact rows in master order; the first five rows of each dimension are written alongside."""
-    master = materialize(_master(spark, folder))
+    revenue, profiles = _tables(spark, folder)
     out = output_dir(spark, "preview")
-    users = star.user_dimension(master, with_position=True)
-    products = star.product_dimension(master, with_position=True)
-    reports.head(users, star.MASTER_ORDER).select("position", "user_id", *star.USER_ATTRIBUTES).write.parquet(
-        f"{out}/user_dimension_head"
-    )
-    reports.head(products, star.MASTER_ORDER).select("position", "product_category", "revenue_model").write.parquet(
-        f"{out}/product_dimension_head"
-    )
-    fact = star.fact_table(master, with_position=True)
-    return reports.head(fact, star.MASTER_ORDER).select("position", *star.FACT_COLUMNS)
+    preview.user_dimension_head(revenue, profiles).write.parquet(f"{out}/user_dimension_head")
+    preview.product_dimension_head(revenue, profiles).write.parquet(f"{out}/product_dimension_head")
+    return preview.fact_head(revenue, profiles)
 
 
 # ---------------------------------------------------------------- charts
