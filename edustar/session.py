@@ -82,14 +82,17 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint folder.
+    """Cut a DataFrame's lineage by writing it as a table in the shared checkpoint folder.
 
     Used where a result is read several times (the split counts rows, then
-    emits them; the forest reads its rows on every pass), so the plan above it
-    runs once and a lost executor recomputes from the checkpoint, not the join.
+    emits them; the forest and the scoring read the split), so the plan above
+    it runs once and a lost executor recomputes from the table, not the join.
+    Parquet keeps later reads columnar, so each reader reads only its columns.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    base = ensure_checkpoint_dir(df.sparkSession)
+    path = f"{base}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_table(df, path: str, partition_by: list[str] | None = None):
