@@ -436,13 +436,13 @@ def _dimension_merge(spark: SparkSession, folder: str, name: str, key: str) -> D
     existing_rows, new_rows = merges.split_by_files(revenue)
     build = star.user_dimension if name == "user_dimension" else star.product_dimension
     path = f"{output_dir(spark, 'merge')}/{name}"
-    write_table(build(star.master_table(existing_rows, profiles), with_position=True), path)
-    for _ in range(2):  # the second merge of the same batch must change nothing
-        current = spark.read.parquet(path)
-        candidates = build(star.master_table(new_rows, profiles), with_position=True)
+    merges.write_in_place(build(star.master_table(existing_rows, profiles), with_position=True), path)
+    candidates = build(star.master_table(new_rows, profiles), with_position=True)
+    for _ in range(2):  # merging the same batch again must change nothing
+        current = merges.read_current(spark, path)
         merges.write_in_place(merges.merge_first_rows(current, candidates, key), path)
     cols = ["user_id", *star.USER_ATTRIBUTES] if name == "user_dimension" else ["product_category", "revenue_model"]
-    return spark.read.parquet(path).select(*cols)
+    return merges.read_current(spark, path).select(*cols)
 
 
 def user_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
