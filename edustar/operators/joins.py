@@ -5,8 +5,9 @@ Headers spelled identically on both sides get suffixes, as the analysis
 expects. Two details matter at scale:
 
 * **Hot keys.** One institutional account can hold a large share of all
-  sales. Keys with at least ``hot_key_rows`` left rows are found with one
-  partially aggregated count; their left rows are spread over
+  sales. Keys with at least ``hot_key_rows`` left rows (by default a share of
+  the left rows that would fill a good part of one reduce task) are found
+  with one partially aggregated count; their left rows are spread over
   ``ceil(rows / hot_key_rows)`` salt buckets by a hash of the row's identity,
   and their (few) right rows are copied once per bucket. The table of hot keys
   has at most ``left rows / hot_key_rows`` entries, so broadcasting it is
@@ -29,7 +30,11 @@ from edustar.functions.headers import suffix_overlaps
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+# "auto": a key is hot when it holds more than 1 / (4 x shuffle partitions) of
+# the left rows (at least MIN_HOT_KEY_ROWS), i.e. when it alone would fill a
+# good part of one reduce task.
+DEFAULT_HOT_KEY_ROWS = "auto"
+MIN_HOT_KEY_ROWS = 10_000
 
 
 def _kind(data_type: T.DataType) -> str:
@@ -62,13 +67,21 @@ def hot_keys(left: DataFrame, key: str, hot_key_rows: int) -> DataFrame:
     )
 
 
+def resolve_hot_key_rows(left: DataFrame, hot_key_rows: int | str | None) -> int | None:
+    """The hot-key threshold in rows: as given, or derived from the left row count for "auto"."""
+    if hot_key_rows != "auto":
+        return hot_key_rows
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_HOT_KEY_ROWS, -(-left.count() // (4 * partitions)))
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     salt_source: list[str],
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left outer join on ``left_key == right_key`` with hot keys split over salt buckets.
 
@@ -77,6 +90,7 @@ def salted_left_join(
     buckets. Keys must be non-missing on both sides.
     """
     cond: Column = left[left_key] == right[right_key]
+    hot_key_rows = resolve_hot_key_rows(left, hot_key_rows)
     if hot_key_rows is None:
         return left.join(right, cond, "left")
     hot = F.broadcast(hot_keys(left, left_key, hot_key_rows).withColumnRenamed(left_key, "_hot_key"))
@@ -113,7 +127,7 @@ def enrich(
     suffixes: tuple[str, str] = ("_revenue", "_user"),
     match_missing: bool = False,
     left_identity: list[str] | None = None,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS,
     missing_key_salts: int | None = None,
     keep_missing_left: bool = True,
 ) -> DataFrame:

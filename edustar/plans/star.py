@@ -99,7 +99,7 @@ def profile_sheet(profile_rows: DataFrame) -> DataFrame:
 def joined_sales(
     revenue: DataFrame,
     profiles: DataFrame,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Steps 1-3: sales left-joined to profiles, with master's final headers, before any fill.
 
@@ -133,7 +133,7 @@ def joined_sales(
 def master_from_sheets(
     revenue: DataFrame,
     profiles: DataFrame,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS,
     keep_raw_ids: bool = False,
 ) -> DataFrame:
     """The cleaned wide table of all sales enriched with their users' profiles (steps 1-6).
@@ -152,14 +152,14 @@ def master_from_sheets(
 def master_table(
     revenue_rows: DataFrame,
     profile_rows: DataFrame,
-    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS,
     keep_raw_ids: bool = False,
 ) -> DataFrame:
     """Master from the decoded row tables (declared schemas)."""
     return master_from_sheets(revenue_sheet(revenue_rows), profile_sheet(profile_rows), hot_key_rows, keep_raw_ids)
 
 
-def unfilled_master(revenue_rows: DataFrame, profile_rows: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def unfilled_master(revenue_rows: DataFrame, profile_rows: DataFrame, hot_key_rows: int | str | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Master's rows before the fills and casts: joined, with headers fixed and keys required."""
     return require_keys(joined_sales(revenue_sheet(revenue_rows), profile_sheet(profile_rows), hot_key_rows), KEY_COLUMNS)
 
