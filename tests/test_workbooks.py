@@ -97,6 +97,7 @@ def files(spark):
         ("landing/revenue/header_only.xlsx", make_workbook([header_row()], STRINGS)),
         ("landing/revenue/broken.xlsx", b"PK\x03\x04 not really a zip"),
         ("landing/revenue/no_sheet.xlsx", make_workbook([header_row()], STRINGS, list_missing_sheet=True)),
+        ("landing/revenue/bad_cells.xlsx", make_workbook([header_row(), (2, [_cell("A2", "12x"), _cell("E2", 99, "s")])], STRINGS)),
     ]
     return spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
 
@@ -116,7 +117,11 @@ def test_decoded_rows(files):
         (r.source_file, r.sheet_row): r
         for r in workbooks.decode_rows(files, REVENUE_LAYOUT).collect()
     }
-    assert set(rows) == {(f"landing/revenue/{n}.xlsx", i) for n in "ab" for i in (1, 2, 4)}
+    assert set(rows) == {(f"landing/revenue/{n}.xlsx", i) for n in "ab" for i in (1, 2, 4)} | {
+        ("landing/revenue/bad_cells.xlsx", 1)
+    }
+    bad = rows[("landing/revenue/bad_cells.xlsx", 1)]
+    assert bad.transaction_id is None and bad.product_category == "99"
     first = rows[("landing/revenue/a.xlsx", 1)]
     when = dt.datetime(2024, 1, 12, 12, 0)
     assert (first.transaction_id, first.user_id, first.sale_date, first.price_pkr) == (1.0, 10.0, when, 500.0)
