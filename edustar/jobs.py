@@ -158,12 +158,12 @@ def fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per transacting user, attributes from that user's first master row."""
-    return star.user_dimension(_master(spark, folder))
+    return star.user_dimension_from_rows(*_tables(spark, folder))
 
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product category with the revenue model of its first master row."""
-    return star.product_dimension(_master(spark, folder))
+    return star.product_dimension_from_rows(*_tables(spark, folder))
 
 
 def build_star_schema(revenue: DataFrame, profiles: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -202,7 +202,7 @@ def head_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Transacting users per age group, largest first: the users-by-age bar chart's data."""
-    users = star.user_dimension(_master(spark, folder))
+    users = star.user_dimension_from_rows(*_tables(spark, folder))
     return reports.value_counts(users, "age_group").select("age_group", F.col("count").cast("long"))
 
 

@@ -23,9 +23,10 @@ Sheet order decides "first": master rows are ordered by the sale's position
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edustar.functions.expressions import UNKNOWN
 from edustar.functions.headers import normalize_header, resolve_master_headers
 from edustar.operators.clean import (
     CATEGORY_FILL_COLUMNS,
@@ -185,3 +186,32 @@ def product_dimension(master: DataFrame, with_position: bool = False) -> DataFra
         PRODUCT_ATTRIBUTES,
     )
     return dim.select("product_category", *PRODUCT_ATTRIBUTES, *(MASTER_ORDER if with_position else []))
+
+
+def first_sale_per(revenue_rows: DataFrame, key: Column) -> DataFrame:
+    """For each value of ``key``, the kept sale row earliest in sheet order.
+
+    One partially aggregated minimum of (position, row) per key, so each task
+    ships one row per key; copies at one position are identical.
+    """
+    kept = require_keys(revenue_rows, ["transaction_id", "user_id", "sale_date"])
+    cols = ["source_file", "sheet_row"] + [c for c in revenue_rows.columns if c not in ("source_file", "sheet_row")]
+    first = kept.groupBy(key.alias("_key")).agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("_first"))
+    return first.select(*[F.col(f"_first.{c}").alias(c) for c in revenue_rows.columns])
+
+
+def user_dimension_from_rows(revenue_rows: DataFrame, profile_rows: DataFrame, with_position: bool = False) -> DataFrame:
+    """The user dimension without building all of master.
+
+    A user's first master row comes from their earliest kept sale (master is
+    ordered by sale position first), so only that sale per user is joined to
+    the profiles: one row per user enters the join, and no key is hot.
+    """
+    first_sales = first_sale_per(revenue_rows, F.col("user_id").cast("long"))
+    return user_dimension(master_table(first_sales, profile_rows, hot_key_rows=None), with_position)
+
+
+def product_dimension_from_rows(revenue_rows: DataFrame, profile_rows: DataFrame, with_position: bool = False) -> DataFrame:
+    """The product dimension from each category's earliest kept sale (category filled as in master)."""
+    first_sales = first_sale_per(revenue_rows, F.coalesce(F.col("product_category"), F.lit(UNKNOWN)))
+    return product_dimension(master_table(first_sales, profile_rows, hot_key_rows=None), with_position)

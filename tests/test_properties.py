@@ -46,3 +46,16 @@ def test_star_schema_laws(tables):
     per_fact = fact.join(users, "user_id").count()
     assert per_fact == fact.count() == fact.join(products, "product_category").count()
     assert hist.agg(F.sum("count")).first()[0] == fact.count()
+
+
+def test_dimensions_from_first_sales_equal_the_full_build(tables):
+    revenue, profiles = tables
+    master = star.master_table(revenue, profiles)
+    assert same_multiset(
+        spark_rows(star.user_dimension_from_rows(revenue, profiles, with_position=True)),
+        spark_rows(star.user_dimension(master, with_position=True)),
+    )
+    assert same_multiset(
+        spark_rows(star.product_dimension_from_rows(revenue, profiles, with_position=True)),
+        spark_rows(star.product_dimension(master, with_position=True)),
+    )
