@@ -356,7 +356,7 @@ def dropped_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_sale_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose sales reach the fact table without a profile, with their fact rows."""
-    return quality.unmatched_sale_users(_master(spark, folder))
+    return quality.unmatched_sale_users_from_rows(*_tables(spark, folder))
 
 
 def repeated_profile_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,7 +371,7 @@ def repeated_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_model_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Categories with several revenue models in master, and the one the product dimension keeps."""
-    return quality.category_model_conflicts(_master(spark, folder))
+    return quality.category_model_conflicts_from_rows(*_tables(spark, folder))
 
 
 def filled_value_counts(spark: SparkSession, folder: str) -> DataFrame:

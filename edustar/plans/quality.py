@@ -20,6 +20,7 @@ from edustar.operators.clean import (
     missing_key_flags,
 )
 from edustar.operators.dedupe import first_values
+from edustar.plans import star
 from edustar.plans.star import MASTER_ORDER, PRODUCT_ATTRIBUTES, USER_ATTRIBUTES
 
 _MISSING_FLAGS = {
@@ -291,3 +292,44 @@ def assert_integrity(report: DataFrame) -> DataFrame:
     if bad:
         raise AssertionError(f"star schema integrity violated: {bad}")
     return report
+
+
+def _kept_sales(revenue_rows: DataFrame) -> DataFrame:
+    return revenue_rows.where(~missing_key_condition(revenue_rows, list(_MISSING_FLAGS)))
+
+
+def category_model_conflicts_from_rows(revenue_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
+    """``category_model_conflicts`` without the enrichment join.
+
+    Master repeats a sale's own category and model on each of its rows, so the
+    (category, model) pairs of master are those of the kept sales; the kept
+    model comes from each category's earliest sale.
+    """
+    kept = _kept_sales(revenue_rows).select(
+        F.coalesce("product_category", F.lit(UNKNOWN)).alias("product_category"),
+        F.coalesce("revenue_model", F.lit(UNKNOWN)).alias("revenue_model"),
+    )
+    models = kept.groupBy("product_category").agg(F.count_distinct("revenue_model").alias("models"))
+    kept_models = star.product_dimension_from_rows(revenue_rows, profile_rows).select(
+        "product_category", F.col("revenue_model").alias("kept_model")
+    )
+    return (
+        models.where(F.col("models") >= 2)
+        .join(kept_models, "product_category")
+        .select("product_category", F.col("models").cast("long"), "kept_model")
+    )
+
+
+def unmatched_sale_users_from_rows(revenue_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
+    """``unmatched_sale_users`` from per-key counts: kept sales whose raw user key has no profile.
+
+    An unmatched sale gives exactly one master row, so counting such sales per
+    raw key, dropping keys with a profile, and summing per truncated id is
+    exact; only per-key rows are joined.
+    """
+    per_key = _kept_sales(revenue_rows).groupBy(F.col("user_id").alias("user_key")).agg(F.count(F.lit(1)).alias("n"))
+    profile_keys = profile_rows.where(_valid_user_key(profile_rows)).select(F.col("user_id").alias("user_key")).distinct()
+    unmatched = per_key.join(profile_keys, "user_key", "left_anti")
+    return unmatched.groupBy(F.col("user_key").cast("long").alias("user_id")).agg(
+        F.sum("n").cast("long").alias("fact_rows")
+    )

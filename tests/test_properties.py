@@ -59,3 +59,16 @@ def test_dimensions_from_first_sales_equal_the_full_build(tables):
         spark_rows(star.product_dimension_from_rows(revenue, profiles, with_position=True)),
         spark_rows(star.product_dimension(master, with_position=True)),
     )
+
+
+def test_key_reports_from_rows_equal_the_master_versions(tables):
+    revenue, profiles = tables
+    master = star.master_table(revenue, profiles)
+    assert same_multiset(
+        spark_rows(quality.category_model_conflicts_from_rows(revenue, profiles)),
+        spark_rows(quality.category_model_conflicts(master)),
+    )
+    assert same_multiset(
+        spark_rows(quality.unmatched_sale_users_from_rows(revenue, profiles)),
+        spark_rows(quality.unmatched_sale_users(master)),
+    )
