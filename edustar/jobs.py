@@ -382,7 +382,7 @@ def filled_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_row_unknown_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per user attribute, users left 'Unknown' by the first-row rule though a later row had a value."""
-    return quality.first_row_unknown_losses(_master(spark, folder))
+    return quality.first_row_unknown_losses_from_rows(*_tables(spark, folder))
 
 
 def enrichment_match_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -333,3 +333,39 @@ def unmatched_sale_users_from_rows(revenue_rows: DataFrame, profile_rows: DataFr
     return unmatched.groupBy(F.col("user_key").cast("long").alias("user_id")).agg(
         F.sum("n").cast("long").alias("fact_rows")
     )
+
+
+def first_row_unknown_losses_from_rows(revenue_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
+    """``first_row_unknown_losses`` from per-key tables, without the enrichment join.
+
+    A user's master rows hold real attribute values only through the profiles
+    of the raw user keys of their kept sales, so per raw key the profiles say
+    whether any real value exists; those flags are joined per key and rolled
+    up to the truncated user id, then compared with the dimension built from
+    each user's earliest sale.
+    """
+    flags = (
+        profile_rows.where(_valid_user_key(profile_rows))
+        .groupBy(F.col("user_id").alias("user_key"))
+        .agg(
+            *[
+                F.max((F.col(a).isNotNull() & (F.col(a) != F.lit(UNKNOWN))).cast("int")).alias(f"_real_{a}")
+                for a in USER_ATTRIBUTES
+            ]
+        )
+    )
+    sale_keys = _kept_sales(revenue_rows).select(F.col("user_id").alias("user_key")).distinct()
+    per_user = (
+        sale_keys.join(flags, "user_key", "left")
+        .groupBy(F.col("user_key").cast("long").alias("user_id"))
+        .agg(*[F.max(F.coalesce(f"_real_{a}", F.lit(0))).alias(f"_real_{a}") for a in USER_ATTRIBUTES])
+    )
+    users = star.user_dimension_from_rows(revenue_rows, profile_rows)
+    joined = users.join(per_user, "user_id")
+    counts = joined.agg(
+        *[F.count_if((F.col(a) == F.lit(UNKNOWN)) & (F.col(f"_real_{a}") == 1)).alias(a) for a in USER_ATTRIBUTES]
+    )
+    pairs = ", ".join(f"'{a}', `{a}`" for a in USER_ATTRIBUTES)
+    return counts.selectExpr(f"stack({len(USER_ATTRIBUTES)}, {pairs}) AS (attribute, users)").select(
+        "attribute", F.col("users").cast("long")
+    )

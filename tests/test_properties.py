@@ -72,3 +72,7 @@ def test_key_reports_from_rows_equal_the_master_versions(tables):
         spark_rows(quality.unmatched_sale_users_from_rows(revenue, profiles)),
         spark_rows(quality.unmatched_sale_users(master)),
     )
+    assert same_multiset(
+        spark_rows(quality.first_row_unknown_losses_from_rows(revenue, profiles)),
+        spark_rows(quality.first_row_unknown_losses(master)),
+    )
