@@ -21,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from edustar.llm.filters import anti_join
 from edustar.llm.storage import free_name, materialize
 
 BLOCK_BYTES = 4096
@@ -182,9 +183,12 @@ def drop_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     groups = materialize(duplicate_groups(documents, id_column, text_column))
     digest = free_name(documents, "text_sha256")
     rows = documents.withColumn(digest, arrow_udf(_folded_digest, "string")(F.col(text_column).cast("string")))
-    gone = groups.where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_digest"))
-    same = rows[id_column].cast("long").eqNullSafe(gone["gone_id"]) & (rows[digest] == gone["gone_digest"])
-    out = rows.join(gone, same, "left_anti")
+
+    def key(number: str, text: str) -> Column:
+        return F.concat_ws(" ", F.coalesce(F.col(number).cast("long").cast("string"), F.lit("null")), F.col(text))
+
+    gone = materialize(groups.where("not kept").select(key("doc_id", "text_sha256").alias("gone")))
+    out = anti_join(rows, key(id_column, digest), gone)
     if not groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         out = out.dropDuplicates([id_column, digest])
     return out.drop(digest)

@@ -5,12 +5,13 @@ pairs of similar sets through many hash tables, whose keys join several
 minimum hashes. Independent keys for t tables would cost t times the hashes of
 one key. Here the keys come from two small collections of half keys instead:
 every pair of a left and a right half is the key of one table, so 2 * 8 halves
-serve 64 tables. The half keys themselves are 16 coarser tables.
+serve 64 tables.
 
 Equal sets share one representative, so exact copies never meet in a table.
 In a small bucket every pair is compared. In a large bucket, members are
 compared with a few pivots: the members whose other buckets are largest, which
-are those closest to everything else in their group. The work per row is
+are those closest to everything else in their group (of equals, the smallest id:
+originals tend to come before their copies). The work per row is
 bounded however large a bucket is. Every link is confirmed on the full sets.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from edustar.llm.components import components
+from edustar.llm.filters import anti_join, may_be_in
 from edustar.llm.storage import materialize
 from edustar.llm.words import WordHasher, mix, row_slices, windows
 
@@ -32,7 +34,7 @@ HALVES = 8  # half keys in each of the two collections
 HALF_HASHES = 2  # minimum hashes in a half key
 SMALL_BUCKET = 16
 PIVOTS = 4
-NO_ID = -(1 << 63)  # stands for a null id
+NO_ID = -(1 << 63) + 1  # stands for a null id
 
 SKETCH = "n_shingles long, set_hash binary, left array<long>, right array<long>, signature binary"
 
@@ -128,17 +130,14 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` holds one row for each distinct set: ``id``, ``n_shingles``,
     ``left``, ``right`` and ``signature``.
     """
-    keys = F.expr(
-        "concat(flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(l, r, i, j)))),"
-        " transform(concat(left, right), (h, i) -> xxhash64(h, i)))"
-    )
+    keys = F.expr("flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(l, r, i, j))))")
     rows = sets.select("id", F.explode(keys).alias("key"))
-    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(rows.join(sizes, "key"))
+    sizes = materialize(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = materialize(rows.where(may_be_in(F.col("key"), sizes.select("key"))).join(sizes, "key"))
     weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
     part = F.when(F.col("size") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(PIVOTS)))
     pivots = (
-        shared.join(weight, "id").groupBy("key", part.alias("part")).agg(F.max(F.struct("weight", "id")).alias("best")).select("key", F.col("best.id").alias("pivot"))
+        shared.join(weight, "id").groupBy("key", part.alias("part")).agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id")).alias("best")).select("key", F.col("best.id").alias("pivot"))
     )
     pairs = (
         shared.join(pivots, "key").where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
@@ -174,8 +173,8 @@ def near_duplicates(
     )
     sets = materialize(sets.select("set_hash", "s.*"))
     pairs = materialize(candidate_pairs(sets, percent))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = materialize(texts.join(ids, "id").where("text is not null"))
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    wanted = materialize(texts.where(may_be_in(F.col("id"), ids)).join(ids, "id").where("text is not null"))
     full = pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -201,4 +200,4 @@ def drop_near_duplicates(
     """
     groups = near_duplicates(documents, id_column, text_column, shingle_words, percent)
     gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return documents.join(gone, documents[id_column].cast("long").eqNullSafe(gone["gone_id"]), "left_anti")
+    return anti_join(documents, F.col(id_column).cast("long"), materialize(gone))

@@ -24,12 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edustar.llm.filters import BITS, bit_map, has_bit
 from edustar.llm.storage import materialize
 from edustar.llm.words import MULTIPLIER, hash_ranges, mix, pack_sorted, unpack_sorted
 
 RUN = 100
 BLOCK_BYTES = 8 << 20
-FILTER_BITS = 27  # the filter of repeated anchors takes 16 MB, whatever the size of the corpus
 NO_ID = -(1 << 63)  # stands for a null id
 BLOCK = "block long, ids binary, bounds binary, data binary"
 REPORT = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -137,7 +137,7 @@ def _ask_anchors(length: int, parts: int):
 def _repeated_anchors(table: pa.Table) -> pa.Table:
     """The filter bits of the anchors that were asked for more than once in a hash range."""
     hashes = np.sort(np.concatenate([unpack_sorted(h.as_py()) for h in table.column("hashes")]))
-    bits = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - FILTER_BITS))
+    bits = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - BITS))
     return pa.table({"bit": pa.array(bits.astype(np.int64))})
 
 
@@ -145,22 +145,14 @@ def anchor_filter(blocks: DataFrame, length: int, parts: int) -> np.ndarray:
     """A bit map of fixed size that has a bit for every anchor occurring more than once."""
     asked = blocks.mapInArrow(_ask_anchors(length, parts), "part int, block long, hashes binary")
     bits = asked.groupBy("part").applyInArrow(_repeated_anchors, "bit long")
-    pages = bits.groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    page_bytes = 4096
-    out = np.zeros((1 << FILTER_BITS) // 8 + page_bytes, np.uint8)
-    for row in pages.toLocalIterator():  # at most 2 ** FILTER_BITS bits in all
-        start = (row["page"] - 1) * page_bytes if row["page"] > 0 else 0
-        out[start : start + page_bytes] |= np.frombuffer(bytes(row["bits"]), np.uint8)
-    return out
+    return bit_map(bits)
 
 
 def _candidates(runs: Runs, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the full runs whose anchor may occur more than once."""
     starts, anchors = runs.anchors()
-    bits = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    bits -= 1  # pages number their bits from 1, and bit 0 is the first one of page 0
-    bits[bits < 0] = 0
-    starts = starts[(repeated[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1]
+    bits = (anchors >> np.uint64(64 - BITS)).astype(np.int64)
+    starts = starts[has_bit(repeated, bits)]
     return starts, runs.hashes(starts, runs.length)
 
 

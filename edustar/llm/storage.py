@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edustar.session import materialize
+from edustar.session import output_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,4 +20,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-__all__ = ["documents", "free_name", "materialize"]
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the cluster's shared folder and read it back.
+
+    Whatever reads it starts from the files, so work isn't repeated for each
+    reader and a lost executor costs no more than its own tasks.
+    """
+    path = output_dir(df.sparkSession, "corpus")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
