@@ -17,9 +17,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edustar.llm.storage import free_name
+from edustar.llm.storage import free_name, materialize
 
 EVEN = 0.5  # default exponent: weights between the actual shares (1) and equal shares (0)
+FEW_SOURCES = 10_000
+SALTS = 64
 MOST_COPIES = 64  # upper bound on the mean repetition rate that a weight may ask for
 
 
@@ -53,6 +55,15 @@ def source_rates(documents: DataFrame, source_column: str, text_column: str, wei
     return sizes.join(F.broadcast(total), F.lit(True)).select("mix_source", F.least(rate, F.lit(float(MOST_COPIES))).alias("mix_rate"))
 
 
+def _join_rates(rows: DataFrame, rates: DataFrame, source: str) -> DataFrame:
+    """Add each row's rate. A table of few sources goes to every task; a larger one is joined with large sources spread out."""
+    if rates.count() <= FEW_SOURCES:
+        return rows.join(F.broadcast(rates), source)
+    salt = free_name(rows, "mix_salt")
+    spread = rates.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn(salt, F.floor(F.rand(1) * SALTS).cast("int")).join(spread, [source, salt]).drop(salt)
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Mapping[str, float] | None = None,
@@ -75,7 +86,8 @@ def mix_sources(
     rates = source_rates(documents, source_column, text_column, weights, exponent)
     rate, source, copy, place = (free_name(documents, n) for n in ("mix_rate", "mix_source", copy_column or "mix_copy", "mix_place"))
     rates = rates.select(F.col("mix_source").alias(source), F.col("mix_rate").alias(rate))
-    rows = documents.withColumn(source, F.coalesce(F.col(source_column).cast("string"), F.lit(""))).join(rates, source)
+    rates = materialize(rates)
+    rows = _join_rates(documents.withColumn(source, F.coalesce(F.col(source_column).cast("string"), F.lit(""))), rates, source)
     key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
     uniform = (F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     rows = rows.withColumn(copy, F.explode(_numbers(poisson_count(uniform, F.col(rate)))))

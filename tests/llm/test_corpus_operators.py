@@ -306,7 +306,7 @@ def test_poisson_counts(spark):
         assert row[0] == pytest.approx(mean, abs=0.01) and row[1] == pytest.approx(mean, rel=0.01, abs=0.01)
 
 
-def test_mixture_reaches_target_shares(spark, docs, empty):
+def test_mixture_reaches_target_shares(spark, docs, empty, monkeypatch):
     data = spark.createDataFrame([(n, f"{n:06d}", "big" if n % 10 else "small") for n in range(20000)], "doc_id long, text string, source string")
     mixed = mixing.mix_sources(data, {"big": 1, "small": 3}, copy_column="copy")
     assert mixed.columns == [*data.columns, "copy"]
@@ -314,6 +314,9 @@ def test_mixture_reaches_target_shares(spark, docs, empty):
     assert counts["small"] == pytest.approx(15000, rel=0.05) and counts["big"] == pytest.approx(5000, rel=0.05)
     again = mixing.mix_sources(data.repartition(7), {"big": 1, "small": 3}, copy_column="copy")
     assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, again.collect()))
+    monkeypatch.setattr(mixing, "FEW_SOURCES", 1)  # the way taken for many sources gives the same copies
+    salted = mixing.mix_sources(data, {"big": 1, "small": 3}, copy_column="copy")
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, salted.collect()))
     order = [r["doc_id"] for r in mixed.collect()]
     assert abs(np.corrcoef(order, range(len(order)))[0, 1]) < 0.05
     assert mixing.mix_sources(docs).columns == docs.columns and mixing.mix_sources(docs).count() > 0
