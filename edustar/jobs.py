@@ -18,7 +18,7 @@ from edustar.operators import clean, columns, reports
 from edustar.operators.dedupe import keep_first
 from edustar.operators.joins import enrich
 from edustar.operators.sampling import sample_exact
-from edustar.plans import merges, model, preview, quality, star
+from edustar.plans import merges, model, preview, quality, sales_reports, star
 from edustar.session import materialize, output_dir, write_table
 from edustar.sources import workbooks
 from edustar.sources.sheets import (
@@ -163,7 +163,7 @@ def user_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product category with the revenue model of its first master row."""
-    return star.product_dimension_from_rows(*_tables(spark, folder))
+    return sales_reports.product_models(read_revenue_rows(spark, folder))
 
 
 def build_star_schema(revenue: DataFrame, profiles: DataFrame, out: str) -> dict[str, DataFrame]:
@@ -625,3 +625,23 @@ def dedupe_columns(spark: SparkSession, folder: str) -> DataFrame:
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Master projected to the user dimension's columns, one row per master row (before first-row dedupe)."""
     return columns.project(_master(spark, folder), ["user_id", *star.USER_ATTRIBUTES])
+
+
+def workbook_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of landed revenue and profile workbooks that can't be loaded, with their text."""
+    return workbooks.bad_cells(read_workbook_files(spark, folder).where(_landing_kind().isin("revenue", "profiles")))
+
+
+def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per revenue file, the sales dated before the file's export window."""
+    return sales_reports.late_sales_by_file(read_revenue_rows(spark, folder))
+
+
+def transaction_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids exported again with other values, with the values of each export."""
+    return sales_reports.transaction_corrections(read_revenue_rows(spark, folder))
+
+
+def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per product category and month."""
+    return sales_reports.revenue_by_category_month(read_revenue_rows(spark, folder))

@@ -83,7 +83,7 @@ def flag_lowest(
 
 
 def holdout_size(n: int, fraction: float = 0.2) -> int:
-    """Rows in the test set: ``ceil(fraction * n)`` computed in floating point (so ceil(0.2 * 35) is 8)."""
+    """Rows in the test set: ``ceil(fraction * n)``."""
     return int(math.ceil(fraction * n))
 
 

@@ -70,6 +70,10 @@ PROFILE_SCHEMA = T.StructType(
     ]
 )
 
+# Columns that sheets may lack; whatever uses them skips them then.
+OPTIONAL_COLUMNS = frozenset(["payment_status", "feature_usage"])
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -77,16 +81,18 @@ def table_path(folder: str, name: str) -> str:
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a parquet table, checking it against the declared schema.
 
-    A missing column stops the job before any task runs, naming the column; a
-    column whose type differs is cast to the declared type.
+    A missing column stops the job before any task runs, naming the column,
+    unless it is optional; a column whose type differs is cast to the declared type.
     """
     df = spark.read.parquet(path)
     present = {f.name.lower(): f for f in df.schema.fields}
-    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    missing = [f.name for f in schema.fields if f.name.lower() not in present and f.name not in OPTIONAL_COLUMNS]
     if missing:
         raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
     cols = []
     for field in schema.fields:
+        if field.name.lower() not in present:
+            continue
         actual = present[field.name.lower()]
         col = df[actual.name]
         if actual.dataType != field.dataType:
@@ -116,7 +122,8 @@ def as_sheet(df: DataFrame, headers: dict[str, str]) -> DataFrame:
     Renaming is by position, so headers that differ only in case (which Spark
     would otherwise treat as one name) stay distinct.
     """
-    return df.select(*headers.keys()).toDF(*headers.values())
+    present = [c for c in headers if c in df.columns]
+    return df.select(*present).toDF(*(headers[c] for c in present))
 
 
 def _layout(headers: dict[str, str], schema: T.StructType) -> list[tuple[str, str, str]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import tempfile
 import zipfile
 
@@ -121,7 +122,7 @@ def test_decoded_rows(files):
         ("landing/revenue/bad_cells.xlsx", 1)
     }
     bad = rows[("landing/revenue/bad_cells.xlsx", 1)]
-    assert bad.transaction_id is None and bad.product_category == "99"
+    assert bad.transaction_id is None and bad.product_category is None
     first = rows[("landing/revenue/a.xlsx", 1)]
     when = dt.datetime(2024, 1, 12, 12, 0)
     assert (first.transaction_id, first.user_id, first.sale_date, first.price_pkr) == (1.0, 10.0, when, 500.0)
@@ -146,3 +147,20 @@ def test_reading_a_landing_folder(spark):
     assert files.count() == 1
     rows = workbooks.decode_rows(files, REVENUE_LAYOUT).collect()
     assert len(rows) == 3 and rows[0].source_file.endswith("/revenue/a.xlsx")
+
+
+def test_bad_cells_are_listed_with_their_text(files):
+    found = {(r.path.rsplit("/", 1)[1], r.sheet_row, r.position, r.header, r.text) for r in workbooks.bad_cells(files).collect()}
+    errors = {(name, 4, 3, "Date", "#DIV/0!") for name in ("a.xlsx", "b.xlsx")}
+    assert found == errors | {("bad_cells.xlsx", 1, 1, "Transaction_ID", "12x"), ("bad_cells.xlsx", 1, 5, "Product Category", "99")}
+
+
+def test_rows_without_numbers_are_counted(spark):
+    content = make_workbook([header_row(), (2, [_cell("A2", "1")]), (3, [_cell("A3", "2")])], STRINGS)
+    source, target = io.BytesIO(content), io.BytesIO()
+    with zipfile.ZipFile(source) as old, zipfile.ZipFile(target, "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            new.writestr(name, re.sub(rb'<row r="\d+"', b"<row", data) if name.endswith("sheet2.xml") else data)
+    frame = spark.createDataFrame([("landing/revenue/n.xlsx", target.getvalue())], "path string, content binary")
+    assert {(r.sheet_row, r.transaction_id) for r in workbooks.decode_rows(frame, REVENUE_LAYOUT).collect()} == {(1, 1.0), (2, 2.0)}
