@@ -8,11 +8,17 @@ every pair of a left and a right half is the key of one table, so 2 * 8 halves
 serve 64 tables.
 
 Equal sets share one representative, so exact copies never meet in a table.
-In a small bucket every pair is compared. In a large bucket, members are
-compared with a few pivots: the members whose other buckets are largest, which
-are those closest to everything else in their group (of equals, the smallest id:
-originals tend to come before their copies). The work per row is
-bounded however large a bucket is. Every link is confirmed on the full sets.
+In a small bucket every pair is a candidate. In a large bucket, members are
+first compared with a few pivots: the members whose other buckets are largest,
+which are those closest to everything else in their group (of equals, the
+smallest id: originals tend to come before their copies). Each set is then
+confirmed against its most promising candidate alone, which already joins most
+groups. Only what is still apart is looked at again: other candidates, and in
+large buckets all members against those outside the bucket's main component,
+in blocks of bounded size. A candidate is left out only if it can't be a link:
+each set has a bit map holding the parity of its shingles by hash range, and two
+sets differ in at least as many shingles as their maps differ in bits. Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -34,9 +40,12 @@ HALVES = 8  # half keys in each of the two collections
 HALF_HASHES = 2  # minimum hashes in a half key
 SMALL_BUCKET = 16
 PIVOTS = 4
+PARITY_WORDS = 16  # 64-bit words in a set's parity map; a power of two
+BLOCK_ROWS = 1024  # members of a large bucket that one task compares at a time
+FIRST_TRIES = 32  # candidates of a member in one block that are confirmed first; eight times as many in each later round
 NO_ID = -(1 << 63) + 1  # stands for a null id
 
-SKETCH = "n_shingles long, set_hash binary, left array<long>, right array<long>, signature binary"
+SKETCH = "n_shingles long, set_hash binary, left array<long>, right array<long>, parity binary"
 
 
 def shingle_sets(texts: pa.Array, hasher: WordHasher, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +68,18 @@ def shingle_sets(texts: pa.Array, hasher: WordHasher, width: int) -> tuple[np.nd
     return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def _parity(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of bits for each text: whether an odd number of its shingles falls into each hash range."""
+    out = np.zeros(len(counts) * PARITY_WORDS, np.uint64)
+    if len(hashes):
+        shift = 65 - PARITY_WORDS.bit_length()
+        word = np.repeat(np.arange(len(counts)), counts) * PARITY_WORDS + (hashes >> np.uint64(shift)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(word, prepend=-1))  # hashes are sorted within a text
+        bits = np.uint64(1) << ((hashes >> np.uint64(shift - 6)) & np.uint64(63))
+        out[word[begins]] = np.bitwise_xor.reduceat(bits, begins)
+    return out.reshape(-1, PARITY_WORDS)
+
+
 def _sketch_rows(texts: pa.Array, hasher: WordHasher, width: int) -> pa.StructArray:
     hashes, first = shingle_sets(texts, hasher, width)
     counts = np.diff(first)
@@ -85,8 +106,8 @@ def _sketch_rows(texts: pa.Array, hasher: WordHasher, width: int) -> pa.StructAr
         return pa.array([row.tobytes() for row in part], pa.binary())
 
     return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()), blobs(digest), lists(halves[:, :HALVES]), lists(halves[:, HALVES:]), blobs(least.astype(np.uint8))],
-        names=["n_shingles", "set_hash", "left", "right", "signature"],
+        [pa.array(counts, pa.int64()), blobs(digest), lists(halves[:, :HALVES]), lists(halves[:, HALVES:]), blobs(_parity(hashes, counts))],
+        names=["n_shingles", "set_hash", "left", "right", "parity"],
     )
 
 
@@ -117,23 +138,29 @@ def _similar(width: int, percent: int):
     return arrow_udf(run, "boolean")
 
 
-def _agreeing(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many minimum hashes two signatures share."""
-    size = 2 * HALVES * HALF_HASHES
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, size) for c in (a, b))
-    return pa.array((x == y).sum(1), pa.int32())
+def _maps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids that share a table key and may be similar enough.
+def _distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    """In how many bits two parity maps differ."""
+    return pa.array(np.bitwise_count(_maps(a) ^ _maps(b)).sum(1, dtype=np.int32), pa.int32())
 
-    ``sets`` holds one row for each distinct set: ``id``, ``n_shingles``,
-    ``left``, ``right`` and ``signature``.
-    """
+
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The table keys that more than one set has: ``key``, ``id`` and the ``size`` of the bucket."""
     keys = F.expr("flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(l, r, i, j))))")
     rows = sets.select("id", F.explode(keys).alias("key"))
     sizes = materialize(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = materialize(rows.where(may_be_in(F.col("key"), sizes.select("key"))).join(sizes, "key"))
+    return rows.where(may_be_in(F.col("key"), sizes.select("key"))).join(sizes, "key")
+
+
+def candidate_pairs(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` that may be similar enough, and the ``distance`` of their parity maps.
+
+    Holds every such pair of a small bucket, and those with a pivot of a large one.
+    ``sets`` has one row for each distinct set: ``id``, ``n_shingles`` and ``parity``.
+    """
     weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
     part = F.when(F.col("size") <= SMALL_BUCKET, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), F.lit(PIVOTS)))
     pivots = (
@@ -142,13 +169,100 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     pairs = (
         shared.join(pivots, "key").where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     )
-    sides = sets.select("id", "n_shingles", "signature")
+    sides = sets.select("id", "n_shingles", "parity")
     for side in ("a", "b"):
         pairs = pairs.join(sides.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in sides.columns)), side)
-    n, p = 2 * HALVES * HALF_HASHES, percent / 100
-    enough = int(n * p - 5 * (n * p * (1 - p)) ** 0.5)  # five standard deviations below what similar sets share
-    near = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-    return pairs.where(near).where(arrow_udf(_agreeing, "int")("signature_a", "signature_b") >= enough).select("a", "b")
+    distance = arrow_udf(_distance, "int")("parity_a", "parity_b")
+    pairs = pairs.select("a", "b", distance.alias("distance"), (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("total"))
+    return pairs.where(F.col("distance") * (100 + percent) <= F.col("total") * (100 - percent)).select("a", "b", "distance")
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, column: str, label: str) -> DataFrame:
+    """Add the component of the id in ``column``."""
+    known = labels.select(F.col("u").alias(column), F.col("v").alias(label))
+    return rows.join(known, column, "left").withColumn(label, F.coalesce(label, column))
+
+
+def _apart(percent: int, tries: int):
+    """Candidates among the members of one block, for rows outside the bucket's main component."""
+
+    def run(outside: pa.Table, members: pa.Table) -> pa.Table:
+        def columns(table: pa.Table) -> list[np.ndarray]:
+            return [*(table.column(c).to_numpy() for c in ("id", "component", "n_shingles")), _maps(table.column("parity"))]
+
+        ids, component, size, maps = columns(members)
+        out = []
+        for one, its, n, bits in zip(*columns(outside)) if len(ids) else ():
+            distance = np.bitwise_count(maps ^ bits).sum(1, dtype=np.int64)
+            found = np.flatnonzero((distance * (100 + percent) <= (size + n) * (100 - percent)) & (component != its))
+            best = found[np.lexsort((ids[found], distance[found]))[:tries]]
+            out.extend((min(one, other), max(one, other), len(found) > tries) for other in ids[best])
+        a, b, more = zip(*out) if out else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "more": pa.array(more, pa.bool_())})
+
+    return run
+
+
+def pairs_apart(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int, tries: int) -> DataFrame:
+    """Candidates that share a large bucket but no component yet: ``a`` < ``b``, and whether there are ``more`` than ``tries``."""
+    rows = _labelled(large, labels, "id", "component")
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("parts")
+    ).where("parts > 1")
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
+    groups = F.ceil((F.col("members") - F.col("main.n")) / BLOCK_ROWS).cast("int")
+    mixed = mixed.select("key", F.col("main.component").alias("main"), blocks.alias("blocks"), groups.alias("groups"))
+    rows = materialize(rows.select("key", "id", "component").join(mixed, "key").join(sets.select("id", "n_shingles", "parity"), "id"))
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = ["key", "id", "component", "n_shingles", "parity"]
+    outside = rows.where("component != main").select(*columns, own("groups").alias("g"), every("blocks").alias("m"))
+    members = rows.select(*columns, every("groups").alias("g"), own("blocks").alias("m"))
+    found = outside.groupBy("key", "g", "m").cogroup(members.groupBy("key", "g", "m")).applyInArrow(
+        _apart(percent, tries), "a long, b long, more boolean"
+    )
+    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
+def confirmed_links(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = texts.where("text is not null").where(may_be_in(F.col("id"), ids))
+    full = pairs.select("a", "b")
+    for side in ("b", "a"):
+        full = full.join(wanted.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return full.where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b")
+
+
+def similar_components(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``u`` and ``v``: the smallest set of the component, for every set that isn't the smallest itself."""
+    shared = materialize(shared_keys(sets))
+    pairs = materialize(candidate_pairs(sets, shared, percent))
+    best = pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
+    tested = materialize(best.select("best.a", "b"))
+    links = materialize(confirmed_links(texts, tested, shingle_words, percent))
+    labels = components(links)
+    large = shared.where(F.col("size") > SMALL_BUCKET)
+    tries, more = FIRST_TRIES, True
+    while more:
+        rest = _labelled(_labelled(pairs, labels, "a", "label_a"), labels, "b", "label_b").where("label_a != label_b")
+        found = rest.select("a", "b", F.lit(False).alias("more")).unionByName(pairs_apart(sets, large, labels, percent, tries))
+        found = materialize(found.groupBy("a", "b").agg(F.max("more").alias("more")))
+        more = found.where("more").limit(1).count() > 0
+        fresh = materialize(found.select("a", "b").join(tested, ["a", "b"], "left_anti"))
+        tested = tested.unionByName(fresh)
+        new = materialize(confirmed_links(texts, fresh, shingle_words, percent))
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            labels = components(links)
+        tries *= 8
+    return labels
 
 
 def near_duplicates(
@@ -169,17 +283,10 @@ def near_duplicates(
     )
     sketches = materialize(texts.select("id", _sketcher(shingle_words)("text").alias("s")).select("id", "s.*"))
     sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(
-        F.min(F.struct("id", "n_shingles", "left", "right", "signature")).alias("s")
+        F.min(F.struct("id", "n_shingles", "left", "right", "parity")).alias("s")
     )
     sets = materialize(sets.select("set_hash", "s.*"))
-    pairs = materialize(candidate_pairs(sets, percent))
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    wanted = materialize(texts.where(may_be_in(F.col("id"), ids)).join(ids, "id").where("text is not null"))
-    full = pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    links = full.where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b")
-    labels = components(links)
+    labels = similar_components(texts, sets, shingle_words, percent)
     groups = sets.join(labels, sets["id"] == labels["u"], "left").select("set_hash", F.coalesce("v", "id").alias("component"))
     out = sketches.select("id", "n_shingles", "set_hash").join(groups, "set_hash", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component"))

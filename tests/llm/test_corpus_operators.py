@@ -137,6 +137,36 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r["component_id"] for r in result.collect()} == {0}
 
 
+def test_links_that_no_pivot_carries_are_found(spark):
+    """A bucket holds one large group and pairs that are only similar to each other."""
+    rng = random.Random(3)
+    base = [f"w{n}" for n in range(200)]
+
+    def edited(words, n):
+        return [f"e{rng.random()}" if k in set(rng.sample(range(len(words)), n)) else w for k, w in enumerate(words)]
+
+    far = [base[:150] + [f"f{group}x{k}" for k in range(50)] for group in range(20)]
+    data = [edited(base, 1) for _ in range(60)] + [edited(words, 1) for words in far for _ in range(2)]
+    texts = [(n, " ".join(words)) for n, words in enumerate(data)]
+    parent = list(range(len(texts)))
+    sets = [shingles(t, 3) for _, t in texts]
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and parent[a] != parent[b]:
+            low, high = sorted((parent[a], parent[b]))
+            parent = [low if p == high else p for p in parent]
+    result = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in result.collect()} == dict(enumerate(parent))
+
+
+def test_parity_maps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    pool = np.unique(rng.integers(0, 1 << 64, 9000, np.uint64))
+    for size in (1, 50, 3000):
+        a, b = (np.sort(rng.choice(pool[: 2 * size], size, replace=False)) for _ in range(2))
+        x, y = near_duplicates._parity(np.concatenate([a, b]), np.array([size, size]))
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     labels = {r["u"]: r["v"] for r in components(edges).collect()}
