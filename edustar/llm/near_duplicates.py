@@ -246,8 +246,7 @@ def similar_components(texts: DataFrame, sets: DataFrame, shingle_words: int, pe
     pairs = materialize(candidate_pairs(sets, shared, percent))
     best = pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
     tested = materialize(best.select("best.a", "b"))
-    links = materialize(confirmed_links(texts, tested, shingle_words, percent))
-    labels = components(links)
+    labels = components(confirmed_links(texts, tested, shingle_words, percent))
     large = shared.where(F.col("size") > SMALL_BUCKET)
     tries, more = FIRST_TRIES, True
     while more:
@@ -259,8 +258,7 @@ def similar_components(texts: DataFrame, sets: DataFrame, shingle_words: int, pe
         tested = tested.unionByName(fresh)
         new = materialize(confirmed_links(texts, fresh, shingle_words, percent))
         if not new.isEmpty():
-            links = links.unionByName(new)
-            labels = components(links)
+            labels = components(labels.union(new))  # known components are stars already, so this takes few rounds
         tries *= 8
     return labels
 
