@@ -3,14 +3,20 @@
 A byte is removed when it is covered by a run of 100 bytes that also starts
 earlier: in a document with a smaller id, or further up in the same one.
 
-Comparing every run of every text would take many times the size of the corpus. So
-positions are sampled by content first. Of the 51 half-length runs inside a
-full run, the one with the smallest hash is its anchor. Equal runs have equal
-anchors, and neighbouring runs mostly share one, so about 4 in 100 positions
-are anchors. Only runs whose anchor occurs again anywhere can be repeated, and only those
-are compared. Texts are held in blocks in id order. Each block asks for its
-distinct runs, requests meet by hash range, and the first block to hold a run
-is told to keep it.
+Comparing every run of every text would take many times the size of the corpus.
+Neighbouring runs are therefore compared together. Of the 51 half-length runs
+inside a full run, the one with the smallest hash is its anchor. Neighbouring
+runs mostly share an anchor and form a stretch; equal runs always have equal
+anchors. Texts are held in blocks in id order, and questions of all blocks meet
+by hash range:
+
+1. Each block asks for its stretches. One that an earlier block holds whole is
+   removed whole. One whose anchor occurs with no other content is kept.
+2. What is left lies at the edges of repeated passages. Only there, single
+   runs are asked for, and the first block to hold a run keeps it.
+
+A run's first occurrence always lies in the first occurrence of its stretch,
+so leaving out the stretches that were removed whole loses no run.
 """
 
 from __future__ import annotations
@@ -24,7 +30,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edustar.llm.filters import BITS, bit_map, has_bit
 from edustar.llm.storage import materialize
 from edustar.llm.words import MULTIPLIER, hash_ranges, mix, pack_sorted, unpack_sorted
 
@@ -32,28 +37,34 @@ RUN = 100
 BLOCK_BYTES = 8 << 20
 NO_ID = -(1 << 63)  # stands for a null id
 BLOCK = "block long, ids binary, bounds binary, data binary"
+ASKED = "part int, block long, hashes binary, contents binary"
+ANSWERED = "kind string, part int, block long, earlier binary, contested binary, n long"
 REPORT = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(block_bytes: int):
     """Texts of one partition in blocks; block numbers follow the order of the ids."""
-    number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
 
-    def flush() -> pa.RecordBatch:
-        bounds = np.cumsum([0, *map(len, texts)], dtype=np.int64)
-        row = {"block": number, "ids": np.array(ids, np.int64).tobytes(), "bounds": bounds.tobytes(), "data": b"".join(texts)}
-        return pa.RecordBatch.from_pylist([row])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            bounds = np.cumsum([0, *map(len, texts)], dtype=np.int64)
+            row = {"block": number, "ids": np.array(ids, np.int64).tobytes(), "bounds": bounds.tobytes(), "data": pa.compress(b"".join(texts), "zstd", asbytes=True)}
+            return pa.RecordBatch.from_pylist([row])
+
+        for batch in batches:
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(key)
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size >= block_bytes:
+                    yield flush()
+                    number, ids, texts, size = number + 1, [], [], 0
+        if ids:
+            yield flush()
 
-    for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids.append(key)
-            texts.append(text.as_py())
-            size += len(texts[-1])
-            if size >= BLOCK_BYTES:
-                yield flush()
-                number, ids, texts, size = number + 1, [], [], 0
-    if ids:
-        yield flush()
+    return run
 
 
 class Runs:
@@ -61,7 +72,8 @@ class Runs:
 
     def __init__(self, row: dict, length: int):
         self.length = length
-        self.data, self.bounds = np.frombuffer(row["data"], np.uint8), np.frombuffer(row["bounds"], np.int64)
+        self.bounds = np.frombuffer(row["bounds"], np.int64)
+        self.data = np.frombuffer(pa.decompress(row["data"], int(self.bounds[-1]), "zstd", asbytes=True), np.uint8)
         size = len(self.data)
         powers = np.full(size + 1, MULTIPLIER, np.uint64)
         powers[0] = 1
@@ -87,24 +99,6 @@ class Runs:
         inside[self.bounds[1:][long] - self.length + 1] -= 1
         return np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of all full runs, and the anchor's hash of each."""
-        starts, half = self.starts(), self.length // 2
-        if not len(starts):
-            return starts, np.zeros(0, np.uint64)
-        self.halves = self.hashes(slice(0, len(self.data) - half + 1), half)
-        return starts, _sliding(np.minimum, self.halves, self.length - half + 1, ~np.uint64(0))[starts]
-
-    def anchor_places(self) -> np.ndarray:
-        """The hash of every place that is an anchor, so an anchor found in two places comes twice."""
-        starts, anchors = self.anchors()
-        if not len(starts):
-            return anchors
-        width = self.length - self.length // 2 + 1
-        least = np.zeros(len(self.halves) + width - 1, np.uint64)
-        least[starts + width - 1] = anchors  # shifted, so that a window holds the runs around a place
-        return self.halves[_sliding(np.maximum, least, width, np.uint64(0))[: len(self.halves)] == self.halves]
-
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int, filler: np.uint64) -> np.ndarray:
     """Least or greatest of the ``width`` values from each place on: the better of the end of one row and the start of the next."""
@@ -115,82 +109,124 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int, filler: np.uint64)
     return pick(tail[: len(values)], head[width - 1 : width - 1 + len(values)])
 
 
-def _request_rows(block: int, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
-    rows = [(n, block, pack_sorted(hashes[a:b])) for n, a, b in hash_ranges(hashes, parts)]
-    columns = list(zip(*rows)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.binary()))], names=["part", "block", "hashes"]
-    )
-
-
-def _ask_anchors(length: int, parts: int):
+class Stretches:
+    """Neighbouring runs of a block that share an anchor, and the distinct ones in the order in which they are asked for."""
+
+    def __init__(self, runs: Runs):
+        self.runs, self.starts, half = runs, runs.starts(), runs.length // 2
+        width = runs.length - half + 1
+        halves = runs.hashes(slice(0, max(len(runs.data) - half + 1, 0)), half)
+        anchors = _sliding(np.minimum, halves, width, ~np.uint64(0))[self.starts]
+        fresh = np.ones(len(self.starts), bool)
+        fresh[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(self.starts) > 1)
+        begins = np.flatnonzero(fresh)
+        self.sizes = np.diff(begins, append=len(self.starts))
+        self.first, self.last = self.starts[begins], self.starts[begins + self.sizes - 1]
+        contents = mix((runs.sums[self.last + runs.length] - runs.sums[self.first]) * runs.inverses[self.first])
+        self.looped = self._looped(halves, anchors, width)
+        order = np.lexsort((contents, anchors[begins]))
+        anchors, contents = anchors[begins][order], contents[order]
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (anchors[1:] != anchors[:-1]) | (contents[1:] != contents[:-1])
+        self.anchors, self.contents = anchors[fresh], contents[fresh]
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.cumsum(fresh) - 1
+        self.again = np.ones(len(order), bool)  # held further up in this block
+        self.again[order[fresh]] = False
+
+    def _looped(self, halves: np.ndarray, anchors: np.ndarray, width: int) -> np.ndarray:
+        """Which stretches may hold one run twice, as "abababab..." does: their anchor lies in two places."""
+        least = np.zeros(len(halves) + width - 1, np.uint64)
+        least[self.starts + width - 1] = anchors  # shifted, so that a window holds the runs around a place
+        places = np.flatnonzero(_sliding(np.maximum, least, width, np.uint64(0))[: len(halves)] == halves)
+        twice = np.flatnonzero(halves[places[1:]] == halves[places[:-1]])
+        left, right = places[twice], np.append(places[twice + 1], len(self.runs.data) + width)
+        return right[np.searchsorted(left, self.first)] < self.last + width
+
+    def settle(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """Which stretches are removed whole, and the starts of the runs that must be looked at one by one."""
+        removed = self.again | _flags(answers, "earlier")[self.place]
+        single = ~removed & (self.looped | _flags(answers, "contested")[self.place])
+        return removed, self.starts[np.repeat(single, self.sizes)]
+
+
+def _flags(answers: list[dict], name: str) -> np.ndarray:
+    """The answers to one block's questions, in the order in which it asked."""
+    rows = sorted((r["part"], r[name], r["n"]) for r in answers)
+    return np.concatenate([np.zeros(0, bool), *(np.unpackbits(np.frombuffer(f, np.uint8), count=n).astype(bool) for _, f, n in rows)])
+
+
+def _questions(block: int, hashes: np.ndarray, contents: np.ndarray | None, parts: int) -> pa.Table:
+    rows = [(n, block, pack_sorted(hashes[a:b]), None if contents is None else contents[a:b].tobytes()) for n, a, b in hash_ranges(hashes, parts)]
+    columns = list(zip(*rows)) or [()] * 4
+    types = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "block", "hashes", "contents"])
+
+
+def _ask_stretches(length: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found, count = np.unique(Runs(row, length).anchor_places(), return_counts=True)
-                yield _request_rows(row["block"], found, parts)
-                yield _request_rows(row["block"], found[count > 1], parts)  # named twice: repeated in this block
+                found = Stretches(Runs(row, length))
+                yield from _questions(row["block"], found.anchors, found.contents, parts).to_batches()
 
     return run
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """The filter bits of the anchors that were asked for more than once in a hash range."""
-    hashes = np.sort(np.concatenate([unpack_sorted(h.as_py()) for h in table.column("hashes")]))
-    bits = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - BITS))
-    return pa.table({"bit": pa.array(bits.astype(np.int64))})
-
-
-def anchor_filter(blocks: DataFrame, length: int, parts: int) -> np.ndarray:
-    """A bit map of fixed size that has a bit for every anchor occurring more than once."""
-    asked = blocks.mapInArrow(_ask_anchors(length, parts), "part int, block long, hashes binary")
-    bits = asked.groupBy("part").applyInArrow(_repeated_anchors, "bit long")
-    return bit_map(bits)
+def _ask_runs(length: int, parts: int):
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        runs = Runs(row, length)
+        _, starts = Stretches(runs).settle(answers.to_pylist())
+        return _questions(row["block"], np.unique(runs.hashes(starts, length)), None, parts)
 
+    return run
 
-def _candidates(runs: Runs, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the full runs whose anchor may occur more than once."""
-    starts, anchors = runs.anchors()
-    bits = (anchors >> np.uint64(64 - BITS)).astype(np.int64)
-    starts = starts[has_bit(repeated, bits)]
-    return starts, runs.hashes(starts, runs.length)
 
+def _answer(kind: str):
+    """For each block, which of the things it asked for an earlier block holds too, and which anchors have several contents."""
 
-def _ask_runs(length: int, parts: int, repeated):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _, hashes = _candidates(Runs(row, length), repeated.value)
-                yield _request_rows(row["block"], np.unique(hashes), parts)
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        hashes = [unpack_sorted(h.as_py()) for h in table.column("hashes")]
+        sizes = [len(h) for h in hashes]
+        hashes = np.concatenate(hashes)
+        if kind == "stretch":
+            contents = np.concatenate([np.frombuffer(c.as_py(), np.uint64) for c in table.column("contents")])
+            order = np.lexsort((contents, hashes))
+        else:
+            contents = np.zeros(len(hashes), np.uint64)
+            order = np.argsort(hashes, kind="stable")
+        changed = np.ones(len(order), bool)
+        changed[1:] = hashes[order[1:]] != hashes[order[:-1]]
+        fresh = changed.copy()
+        fresh[1:] |= contents[order[1:]] != contents[order[:-1]]
+        earlier, contested = np.empty(len(order), bool), np.empty(len(order), bool)
+        earlier[order] = ~fresh
+        contested[order] = (np.add.reduceat(fresh, np.flatnonzero(changed), dtype=np.int64) > 1)[np.cumsum(changed) - 1]
+        ends = np.cumsum(sizes)[:-1]
+        columns = [pa.array([np.packbits(f).tobytes() for f in np.split(flags, ends)], pa.binary()) for flags in (earlier, contested)]
+        return pa.table(
+            [pa.array([kind] * len(sizes)), table.column("part"), table.column("block"), *columns, pa.array(sizes, pa.int64())],
+            names=["kind", "part", "block", "earlier", "contested", "n"],
+        )
 
     return run
 
 
-def _first_holders(table: pa.Table) -> pa.Table:
-    """For each block, which of its runs an earlier block holds too."""
-    table = table.sort_by("block")
-    hashes = [unpack_sorted(h.as_py()) for h in table.column("hashes")]
-    _, first = np.unique(np.concatenate(hashes), return_index=True)
-    earlier = np.ones(sum(map(len, hashes)), bool)
-    earlier[first] = False
-    flags = np.split(earlier, np.cumsum([len(h) for h in hashes])[:-1])
-    sizes = pa.array([len(h) for h in hashes], pa.int64())
-    return pa.table([table.column("part"), table.column("block"), pa.array([np.packbits(f).tobytes() for f in flags]), sizes], names=["part", "block", "earlier", "n"])
-
-
-def _remove(length: int, repeated, keep_text: bool):
+def _remove(length: int, keep_text: bool):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        row = blocks.to_pylist()[0]
+        row, answered = blocks.to_pylist()[0], answers.to_pylist()
         runs = Runs(row, length)
-        starts, hashes = _candidates(runs, repeated.value)
-        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        rows = sorted((r["part"], r["earlier"], r["n"]) for r in answers.to_pylist())
-        earlier = [np.unpackbits(np.frombuffer(flags, np.uint8), count=n).astype(bool) for _, flags, n in rows]
-        again = np.concatenate(earlier)[place] if earlier else np.zeros(0, bool)
+        stretches = Stretches(runs)
+        whole, starts = stretches.settle([r for r in answered if r["kind"] == "stretch"])
+        _, first, place = np.unique(runs.hashes(starts, length), return_index=True, return_inverse=True)
+        again = _flags([r for r in answered if r["kind"] == "run"], "earlier")[place]
         again |= first[place] != np.arange(len(place))
         edges = np.zeros(len(runs.data) + 1, np.int32)
-        edges[starts[again]] += 1
-        np.subtract.at(edges, starts[again] + length, 1)
+        for begins, ends in ((stretches.first[whole], stretches.last[whole]), (starts[again], starts[again])):
+            edges[begins] += 1
+            edges[ends + length] -= 1
         removed = np.cumsum(edges[:-1]) > 0
         out = []
         for key, a, b in zip(np.frombuffer(row["ids"], np.int64).tolist(), runs.bounds, runs.bounds[1:]):
@@ -204,13 +240,21 @@ def _remove(length: int, repeated, keep_text: bool):
     return run
 
 
-def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = RUN, keep_text: bool = True) -> DataFrame:
+def remove_repeated(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length: int = RUN,
+    keep_text: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Remove the bytes of every text that lie in a run of ``length`` bytes starting earlier.
 
     Returns one row for each document: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (unbroken stretches removed), ``kept_sha256`` and, with
     ``keep_text``, the ``kept`` bytes. Runs are judged on the input, overlap,
-    and never cross documents. A null text counts as empty. Of rows that share
+    and never cross documents. ``block_bytes`` sets how much text is handled at a
+    time and changes no result. A null text counts as empty. Of rows that share
     an id, the one whose text sorts first by hash counts as earlier; a null id
     counts as smallest. An empty table gives an empty result.
     """
@@ -219,12 +263,14 @@ def remove_repeated(documents: DataFrame, id_column: str = "doc_id", text_column
     rows = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), text.alias("text"))
     tie = F.xxhash64("text")
     ordered = rows.repartitionByRange("id", tie).sortWithinPartitions("id", tie)
-    blocks = materialize(ordered.mapInArrow(_blocks, BLOCK))
+    blocks = materialize(ordered.mapInArrow(_blocks(block_bytes), BLOCK))
     parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeated = spark.sparkContext.broadcast(anchor_filter(blocks, length, parts))  # of fixed size
-    asked = blocks.mapInArrow(_ask_runs(length, parts, repeated), "part int, block long, hashes binary")
-    answers = asked.groupBy("part").applyInArrow(_first_holders, "part int, block long, earlier binary, n long")
-    out = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(length, repeated, keep_text), REPORT)
+    asked = blocks.mapInArrow(_ask_stretches(length, parts), ASKED)
+    stretches = materialize(asked.groupBy("part").applyInArrow(_answer("stretch"), ANSWERED))
+    asked = blocks.groupBy("block").cogroup(stretches.groupBy("block")).applyInArrow(_ask_runs(length, parts), ASKED)
+    runs = asked.groupBy("part").applyInArrow(_answer("run"), ANSWERED)
+    answers = stretches.unionAll(runs)
+    out = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(length, keep_text), REPORT)
     return out.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if keep_text else []))
 
 

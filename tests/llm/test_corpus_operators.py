@@ -175,6 +175,10 @@ def test_components_of_a_chain(spark):
 
 def test_repeated_passages_match_brute_force(spark, docs, rows, empty):
     unique = {k: t for k, t in rows if k is not None}
+    rng = random.Random(3)
+    for key in range(200, 320):  # made-up texts of short loops and shared parts, so that runs repeat in every way
+        parts = [rng.choice(["ab", "abc", "x", "hello "]) * rng.randint(20, 90), *(t[:150] for t in rng.sample([t for t in unique.values() if t], 2))]
+        unique[key] = "".join(rng.sample(parts, rng.randint(1, 3)))
     seen, expected = set(), {}
     for key in sorted(unique):
         data = (unique[key] or "").encode()
@@ -187,7 +191,7 @@ def test_repeated_passages_match_brute_force(spark, docs, rows, empty):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[key] = (len(data), sum(gone), len([s for s in bytes(gone).split(b"\0") if s]), kept)
     data = spark.createDataFrame(list(unique.items()), "doc_id long, text string").repartition(4)
-    result = repeated_passages.remove_repeated(data).collect()
+    result = repeated_passages.remove_repeated(data, block_bytes=1000).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in result} == expected
     assert any(n for _, n, _, _ in expected.values())
     assert repeated_passages.remove_repeated(docs).count() == len(rows)  # repeated and null ids
