@@ -34,7 +34,7 @@ from edustar.llm.storage import materialize
 from edustar.llm.words import MULTIPLIER, hash_ranges, mix, pack_sorted, unpack_sorted
 
 RUN = 100
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20  # the arrays of a task take some 60 bytes for each of these
 NO_ID = -(1 << 63)  # stands for a null id
 BLOCK = "block long, ids binary, bounds binary, data binary"
 ASKED = "part int, block long, hashes binary, contents binary"
