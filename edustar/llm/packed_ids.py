@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def _write_blocks(vocabulary: bytes, end_id: int, block_ids: int):
         tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
-        pieces = PieceCache(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        pieces = PieceCache(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         docs, parts, starts = [], [], [0]

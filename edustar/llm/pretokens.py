@@ -3,7 +3,9 @@
 The split patterns of byte-level BPE tokenizers never let a token run from a
 visible character into white space. A text may therefore be cut in front of
 every run of white space, and the ids of the pieces, joined, are the ids of
-the text. Pieces repeat a lot, so each is encoded once and then looked up.
+the text. Nor does a token run from a letter into a punctuation mark, so a word
+and the comma after it are two pieces. Pieces repeat a lot, so each is encoded
+once and then looked up.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 WHITE = "\t-\r \x85\xa0  -     　"
-PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯ"
+PIECES = re.compile(f"[{WHITE}]*+(?:[{LETTERS}]++(?![^.,;:!?{WHITE}])|[^{WHITE}]+)|[{WHITE}]+")
 CACHE_ENTRIES = 600_000
 
 

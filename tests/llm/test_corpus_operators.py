@@ -30,6 +30,7 @@ from edustar.llm import (
     sharding,
 )
 from edustar.llm.components import components
+from edustar.llm.pretokens import PieceCache
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_chars long, label string, mix_rate string, counts long, text_sha256 string"
@@ -237,6 +238,15 @@ def test_packed_ids_round_trip(spark, docs, rows, empty):
     assert packed_ids.read_index(spark, path + "-empty").count() == 0
 
 
+def test_pieces_are_encoded_like_the_whole_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "  it's, so;that e\u0301, \u00e9\u03b1. a.b!? 3,5 x\u00b2,\n\n  end.  "  # made up: marks and letters in every order
+    pieces = PieceCache(lambda new: [tokenizer.encode(p, add_special_tokens=False).ids for p in new])(text)
+    assert sum(pieces, []) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 13, 16, 17, 31])
 def test_any_range_of_packed_ids(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 501)
