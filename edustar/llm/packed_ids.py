@@ -18,6 +18,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +54,21 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return ((out >> (at % 8).astype(np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.uint32)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> tuple[PieceCache, int]:
+    """Encodes texts, and the width of an id. Kept between the tasks of a Python worker, since they meet the same words."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    pieces = PieceCache(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    return pieces, max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+
+
 def _write_blocks(vocabulary: bytes, end_id: int, block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_buffer(vocabulary)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
-        pieces = PieceCache(lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        pieces, bits = _encoder(vocabulary)
         shard, block, first = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         docs, parts, starts = [], [], [0]
