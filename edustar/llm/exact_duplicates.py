@@ -104,8 +104,14 @@ def _rebuild(table: pa.Table) -> pa.Table:
 
 
 def name_blocks(documents: DataFrame, width: int) -> DataFrame:
-    """Replace the data of each document by the names of its blocks of ``width`` bytes."""
+    """Replace the data of each document by the names of its blocks of ``width`` bytes.
+
+    The stretches are written before they are shuffled. Cut again after the
+    loss of an executor, they would have other names, and maybe other documents,
+    than their rows that are already shuffled.
+    """
     blocks = documents.mapInArrow(lambda batches: _stretches(batches, width), "stretch string, block binary, uses binary, ids array<long>, digests array<string>")
+    blocks = materialize(blocks)
     named = (
         blocks.repartition("block")
         .sortWithinPartitions("block")

@@ -97,6 +97,22 @@ def test_exact_drop_keeps_one_row_of_each_text(docs, rows, empty):
     assert exact_duplicates.drop_duplicates(empty).count() == 0
 
 
+def test_block_names_survive_lost_shuffle_files(spark):
+    data = spark.range(300).selectExpr("id", "'' AS digest", "encode(repeat(id % 100, 40), 'UTF-8') AS data").repartition(3, "id")
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a part of each shuffle can be lost
+    try:
+        named = exact_duplicates.name_blocks(data, 16).rdd
+        first = Counter((r["id"], bytes(r["data"])) for r in named.collect())
+        known = env.mapOutputTracker().shuffleStatuses().keysIterator()
+        while known.hasNext():
+            env.mapOutputTracker().unregisterMapOutput(known.next(), 0, env.blockManager().shuffleServerId())
+        again = Counter((r["id"], bytes(r["data"])) for r in named.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(first) == 300 and again == first
+
+
 def shingles(text, width):
     words = WORD.findall(fold(text))
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
