@@ -5,9 +5,9 @@ with too large a share is thinned out. The expected number of copies of a
 document is its source's target size over its actual size. How many copies a
 document really gets is a Poisson draw with that mean: a hash of the seed and
 the document gives a number between 0 and 1, and the inverse of the
-distribution turns it into a count. No document needs to know of any other, so
-a source with a third of all rows is no bottleneck, and a rerun gives the same
-copies.
+distribution turns it into a count. A large mean is drawn as a sum of small
+ones. No document needs to know of any other, so a source with a third of all
+rows is no bottleneck, and a rerun gives the same copies.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from edustar.llm.storage import free_name, materialize
 EVEN = 0.5  # default exponent: weights between the actual shares (1) and equal shares (0)
 FEW_SOURCES = 10_000
 SALTS = 64
-MOST_COPIES = 64  # upper bound on the mean repetition rate that a weight may ask for
+LARGEST_MEAN = 64  # of a single draw; exp(-mean) of a much larger one would be 0
+DEALT_COPIES = 64  # of a document, made by one task, if its source is repeated more often than LARGEST_MEAN
 
 
 def poisson_count(uniform: Column, mean: Column) -> Column:
@@ -39,6 +40,15 @@ def poisson_count(uniform: Column, mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["count"])
 
 
+def copy_count(key: Column, mean: Column) -> Column:
+    """A Poisson draw from the number ``key``: the sum of independent draws with equal means of at most ``LARGEST_MEAN``."""
+    draws = F.greatest(F.ceil(mean / LARGEST_MEAN), F.lit(1)).cast("int")
+    uniforms = F.transform(
+        F.sequence(F.lit(1), draws), lambda n: (F.shiftrightunsigned(F.xxhash64(key, n), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    )
+    return F.aggregate(uniforms, F.lit(0), lambda total, uniform: total + poisson_count(uniform, mean / draws))
+
+
 def source_rates(documents: DataFrame, source_column: str, text_column: str, weights: Mapping[str, float] | None, exponent: float) -> DataFrame:
     """The mean number of copies of each source's documents, such that the total size stays what it is."""
     size = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)) + 1
@@ -52,7 +62,7 @@ def source_rates(documents: DataFrame, source_column: str, text_column: str, wei
     sizes = sizes.withColumn("weight", weight)
     total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
     rate = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).otherwise(0.0)
-    return sizes.join(F.broadcast(total), F.lit(True)).select("mix_source", F.least(rate, F.lit(float(MOST_COPIES))).alias("mix_rate"))
+    return sizes.join(F.broadcast(total), F.lit(True)).select("mix_source", rate.alias("mix_rate"))
 
 
 def _join_rates(rows: DataFrame, rates: DataFrame, source: str) -> DataFrame:
@@ -84,17 +94,32 @@ def mix_sources(
     and text share their draw. An empty table gives an empty result.
     """
     rates = source_rates(documents, source_column, text_column, weights, exponent)
-    rate, source, copy, place = (free_name(documents, n) for n in ("mix_rate", "mix_source", copy_column or "mix_copy", "mix_place"))
+    names = ("mix_rate", "mix_source", "mix_key", "mix_count", copy_column or "mix_copy", "mix_place")
+    rate, source, key, count, copy, place = (free_name(documents, n) for n in names)
     rates = rates.select(F.col("mix_source").alias(source), F.col("mix_rate").alias(rate))
     rates = materialize(rates)
     rows = _join_rates(documents.withColumn(source, F.coalesce(F.col(source_column).cast("string"), F.lit(""))), rates, source)
-    key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
-    uniform = (F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    rows = rows.withColumn(copy, F.explode(_numbers(poisson_count(uniform, F.col(rate)))))
+    rows = rows.withColumn(key, F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)))
+    rows = rows.withColumn(count, copy_count(F.col(key), F.col(rate)))
+    often = F.col(rate) > LARGEST_MEAN
+    if rates.where(often).isEmpty():
+        rows = _copies(rows, F.lit(1), F.col(count), copy)
+    else:
+        # A small source may lie in one file, and its copies fill a large part of the result: many tasks make them.
+        # Given their number, the partitions aren't merged for being small before the copies are made.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.where(often).withColumn(copy, F.explode(_numbers(F.lit(1), F.col(count), DEALT_COPIES))).repartition(tasks, key, copy)
+        dealt = _copies(dealt, F.col(copy), F.least(F.col(copy) + (DEALT_COPIES - 1), F.col(count)), copy)
+        rows = _copies(rows.where(~often), F.lit(1), F.col(count), copy).unionByName(dealt)
     rows = rows.withColumn(place, F.xxhash64(F.lit(seed + 1), key, copy)).repartition(place).sortWithinPartitions(place)
     return rows.select(*(F.col(f"`{c}`") for c in documents.columns), *([F.col(copy).alias(copy_column)] if copy_column else []))
 
 
-def _numbers(count: Column) -> Column:
-    """1 to ``count``; an empty array for 0."""
-    return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+def _numbers(first: Column, last: Column, step: int = 1) -> Column:
+    """Every ``step``-th number from ``first`` to ``last``; an empty array if there is none."""
+    return F.when(last >= first, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<int>"))
+
+
+def _copies(rows: DataFrame, first: Column, last: Column, copy: str) -> DataFrame:
+    """Each row once for every number from ``first`` to ``last``, with that number in the column ``copy``."""
+    return rows.withColumn(copy, F.explode(_numbers(first, last)))

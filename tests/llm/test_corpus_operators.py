@@ -366,6 +366,23 @@ def test_poisson_counts(spark):
         assert row[0] == pytest.approx(mean, abs=0.01) and row[1] == pytest.approx(mean, rel=0.01, abs=0.01)
 
 
+def test_large_means_are_drawn_in_parts(spark):
+    for mean in (5.0, 300.0, 2000.0):
+        row = spark.range(5000).select(mixing.copy_count(F.xxhash64("id"), F.lit(mean)).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
+        assert row[0] == pytest.approx(mean, rel=0.03) and row[1] == pytest.approx(mean, rel=0.1)
+
+
+def test_rare_source_reaches_its_target_share(spark):
+    data = spark.createDataFrame([(n, f"{n:06d}", "big" if n % 1000 else "rare") for n in range(20000)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(data, {"big": 7, "rare": 3}, copy_column="copy").collect()
+    counts = Counter(r["source"] for r in mixed)
+    assert counts["rare"] == pytest.approx(6000, rel=0.05) and counts["big"] == pytest.approx(14000, rel=0.05)
+    copies = defaultdict(list)
+    for r in mixed:
+        copies[r["doc_id"]].append(r["copy"])
+    assert all(sorted(c) == list(range(1, len(c) + 1)) for c in copies.values())
+
+
 def test_mixture_reaches_target_shares(spark, docs, empty, monkeypatch):
     data = spark.createDataFrame([(n, f"{n:06d}", "big" if n % 10 else "small") for n in range(20000)], "doc_id long, text string, source string")
     mixed = mixing.mix_sources(data, {"big": 1, "small": 3}, copy_column="copy")
