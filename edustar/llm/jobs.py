@@ -24,6 +24,7 @@ from edustar.llm import (
     quality_rules,
     repeated_passages,
     sharding,
+    simhash_duplicates,
 )
 from edustar.llm.storage import documents
 from edustar.session import output_dir
@@ -73,6 +74,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents(spark, folder), shingle_words=3, percent=85)
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in at most three bits."""
+    return simhash_duplicates.near_duplicates(documents(spark, folder), shingle_words=3, most_bits=3)
+
+
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document. A seventh of the ids is never learned from."""
     return language_model.score_texts(documents(spark, folder), _remainder(7) == 2)
