@@ -9,7 +9,7 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from edustar.operators import clean, columns, reports
 from edustar.operators.dedupe import keep_first
 from edustar.operators.joins import enrich
 from edustar.operators.sampling import sample_exact
-from edustar.plans import merges, model, preview, quality, sales_reports, star
+from edustar.plans import learners, ledger, merges, model, preview, publish, quality, sales_reports, star
 from edustar.session import materialize, output_dir, write_table
 from edustar.sources import workbooks
 from edustar.sources.sheets import (
@@ -169,14 +169,12 @@ def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def build_star_schema(revenue: DataFrame, profiles: DataFrame, out: str) -> dict[str, DataFrame]:
     """Build master once, write it, and write fact and both dimensions from the written master.
 
-    Returns the written tables read back. Dimensions keep the master position
-    of their winning row (``*_revenue`` / ``*_user`` columns) in the written
-    table, so previews and later merges can order by it.
+    Returns the written tables read back.
     """
     master = write_table(star.master_from_sheets(revenue, profiles), f"{out}/master")
     fact = write_table(star.fact_table(master), f"{out}/fact")
-    users = write_table(star.user_dimension(master, with_position=True), f"{out}/user_dimension")
-    products = write_table(star.product_dimension(master, with_position=True), f"{out}/product_dimension")
+    users = write_table(star.user_dimension(master), f"{out}/user_dimension")
+    products = write_table(star.product_dimension(master), f"{out}/product_dimension")
     return {"master": master, "fact": fact, "user_dimension": users, "product_dimension": products}
 
 
@@ -188,6 +186,19 @@ def sheets_to_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return tables["fact"]
 
 
+def star_schema_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish master, fact and both dimensions in the folder ``out``, replacing its earlier version as a whole.
+
+    Returns the list of tables. ``publish.read_published`` reads them by name.
+    """
+    revenue, profiles = _tables(spark, folder)
+
+    def write(path: str) -> list[str]:
+        return list(build_star_schema(star.revenue_sheet(revenue), star.profile_sheet(profiles), path))
+
+    return publish.publish_tables(spark, out or output_dir(spark, "published"), write)
+
+
 def head_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First five fact rows in master order; the first five rows of each dimension are written alongside."""
     revenue, profiles = _tables(spark, folder)
@@ -483,41 +494,93 @@ def fact_file_reload(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row for each transaction, its latest export, in a ledger updated delivery by delivery.
+
+    The later half of the files arrives first, and then the earlier one.
+    """
+    earlier, later = merges.split_by_files(read_revenue_rows(spark, folder))
+    path = f"{output_dir(spark, 'ledger')}/sales"
+    ledger.update_ledger(later, path)
+    return ledger.update_ledger(earlier, path)
+
+
 # ---------------------------------------------------------------- workbooks
 
 
-def _landing_kind(path_col: str = "path"):
+SHEET_FOLDERS = {"revenue": REVENUE_LAYOUT, "profiles": PROFILE_LAYOUT}
+
+
+def _folder_kind() -> Column:
     """The folder kind of a landed file: the folder right under ``landing/``."""
-    return F.regexp_extract(F.col(path_col), r"(?:^|/)landing/([^/]+)/[^/]*$", 1)
+    return F.regexp_extract("path", r"(?:^|/)landing/([^/]+)/[^/]*$", 1)
+
+
+def _data_cells(files: DataFrame, *kinds: str) -> DataFrame:
+    """Data cells of the landed workbooks of some folders, with their values."""
+    return workbooks.with_values(workbooks.cells(workbooks.unpack(files.where(_folder_kind().isin(*kinds)))))
 
 
 def workbook_header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The header row of every readable landed workbook, one row per header cell."""
-    return workbooks.header_inventory(read_workbook_files(spark, folder))
+    return workbooks.header_inventory(workbooks.unpack(read_workbook_files(spark, folder)))
 
 
 def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that cannot be decoded as workbooks, to quarantine them."""
-    return workbooks.unreadable_workbooks(read_workbook_files(spark, folder))
+    return workbooks.unreadable_workbooks(workbooks.unpack(read_workbook_files(spark, folder)))
 
 
 def side_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the competitive-analysis and operational-metrics workbooks, with their headers."""
-    files = read_workbook_files(spark, folder).where(_landing_kind().isin("competitive", "operations"))
-    return workbooks.decode_cells(files)
+    return workbooks.decode_cells(_data_cells(read_workbook_files(spark, folder), "competitive", "operations"))
+
+
+def load_workbooks(files: DataFrame, out: str) -> DataFrame:
+    """Load revenue and profile workbooks into tables under ``out``, and report what became of each file.
+
+    Writes ``revenue_rows``, ``profile_rows`` and ``bad_cells``, replacing what
+    an earlier load left there, and returns the written ``file_status``: ``path``,
+    ``status``, ``data_rows`` and ``bad_cells``. A file is ``unreadable``,
+    ``unused`` (neither sales nor profiles), ``empty`` or ``loaded``. Every data
+    row is written, whatever its cells hold, so the rows of both tables add up
+    to the sum of ``data_rows``.
+    """
+    parts = workbooks.unpack(files)
+    data = materialize(workbooks.with_values(workbooks.cells(parts.where(_folder_kind().isin(*SHEET_FOLDERS)))))
+    for kind, layout in SHEET_FOLDERS.items():
+        name = "revenue_rows" if kind == "revenue" else "profile_rows"
+        write_table(workbooks.decode_rows(data.where(_folder_kind() == kind), layout), f"{out}/{name}")
+    write_table(workbooks.bad_cells(data), f"{out}/bad_cells")
+    rows = data.groupBy("path", "sheet_row").agg(F.count_if("bad").alias("bad"))
+    counts = rows.groupBy("path").agg(F.count("*").alias("data_rows"), F.sum("bad").alias("bad_cells"))
+    status = (
+        F.when(F.col("kind") == "unreadable", "unreadable")
+        .when(~_folder_kind().isin(*SHEET_FOLDERS), "unused")
+        .when(F.col("data_rows").isNull(), "empty")
+        .otherwise("loaded")
+    )
+    report = parts.where("kind in ('book', 'unreadable')").join(counts, "path", "left")
+    loaded = F.when(status == "loaded", 1).otherwise(0)
+    columns = [(F.coalesce(c, F.lit(0)) * loaded).cast("long").alias(c) for c in ("data_rows", "bad_cells")]
+    return write_table(report.select("path", status.alias("status"), *columns), f"{out}/file_status")
+
+
+def workbook_folder_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load a plain folder of ``.xlsx`` files, and report what became of each one.
+
+    Sales lie in ``landing/revenue/`` and profiles in ``landing/profiles/``
+    under ``folder``. Tables are written to ``out``; see ``load_workbooks``.
+    """
+    return load_workbooks(workbooks.read_landing_folder(spark, folder), out or output_dir(spark, "workbooks"))
 
 
 def workbooks_to_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Decode landed revenue and profile workbooks, write them and the star schema; return the fact rows."""
-    files = read_workbook_files(spark, folder)
     out = output_dir(spark, "workbooks")
-    write_table(workbooks.unreadable_workbooks(files), f"{out}/unreadable_workbooks")
-    revenue = write_table(
-        workbooks.decode_rows(files.where(_landing_kind() == "revenue"), REVENUE_LAYOUT), f"{out}/revenue_rows"
-    )
-    profiles = write_table(
-        workbooks.decode_rows(files.where(_landing_kind() == "profiles"), PROFILE_LAYOUT), f"{out}/profile_rows"
-    )
+    status = load_workbooks(read_workbook_files(spark, folder), out)
+    write_table(status.where("status = 'unreadable'").select("path"), f"{out}/unreadable_workbooks")
+    revenue, profiles = (spark.read.parquet(f"{out}/{name}") for name in ("revenue_rows", "profile_rows"))
     tables = build_star_schema(star.revenue_sheet(revenue), star.profile_sheet(profiles), f"{out}/star")
     return tables["fact"]
 
@@ -564,14 +627,12 @@ def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue rows decoded from the landed revenue workbooks (first sheet, first row as header)."""
-    files = read_workbook_files(spark, folder).where(_landing_kind() == "revenue")
-    return workbooks.decode_rows(files, REVENUE_LAYOUT)
+    return workbooks.decode_rows(_data_cells(read_workbook_files(spark, folder), "revenue"), REVENUE_LAYOUT)
 
 
 def profile_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Profile rows decoded from the landed profile workbooks."""
-    files = read_workbook_files(spark, folder).where(_landing_kind() == "profiles")
-    return workbooks.decode_rows(files, PROFILE_LAYOUT)
+    return workbooks.decode_rows(_data_cells(read_workbook_files(spark, folder), "profiles"), PROFILE_LAYOUT)
 
 
 def rename_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -629,7 +690,7 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of landed revenue and profile workbooks that can't be loaded, with their text."""
-    return workbooks.bad_cells(read_workbook_files(spark, folder).where(_landing_kind().isin("revenue", "profiles")))
+    return workbooks.bad_cells(_data_cells(read_workbook_files(spark, folder), *SHEET_FOLDERS))
 
 
 def late_sales_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -645,3 +706,13 @@ def transaction_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue per product category and month."""
     return sales_reports.revenue_by_category_month(read_revenue_rows(spark, folder))
+
+
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each learner's profile."""
+    return learners.profile_history(read_profile_rows(spark, folder))
+
+
+def buyer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many learners buy again, per month of first purchase and months since then."""
+    return learners.buyer_retention(read_revenue_rows(spark, folder))

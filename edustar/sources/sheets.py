@@ -83,6 +83,7 @@ def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     A missing column stops the job before any task runs, naming the column,
     unless it is optional; a column whose type differs is cast to the declared type.
+    Columns that aren't declared follow the others as they are.
     """
     df = spark.read.parquet(path)
     present = {f.name.lower(): f for f in df.schema.fields}
@@ -98,7 +99,8 @@ def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if actual.dataType != field.dataType:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))
-    return df.select(*cols)
+    declared = {f.name.lower() for f in schema.fields}
+    return df.select(*cols, *(df[name] for name in df.columns if name.lower() not in declared))
 
 
 def read_revenue_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +122,12 @@ def as_sheet(df: DataFrame, headers: dict[str, str]) -> DataFrame:
     """Rename a row table's columns to the sheet headers they stand for.
 
     Renaming is by position, so headers that differ only in case (which Spark
-    would otherwise treat as one name) stay distinct.
+    would otherwise treat as one name) stay distinct. Columns without a known
+    header follow the others; their name is their header.
     """
     present = [c for c in headers if c in df.columns]
-    return df.select(*present).toDF(*(headers[c] for c in present))
+    others = [c for c in df.columns if c not in headers]
+    return df.select(*(df[c] for c in present + others)).toDF(*(headers[c] for c in present), *others)
 
 
 def _layout(headers: dict[str, str], schema: T.StructType) -> list[tuple[str, str, str]]:

@@ -11,6 +11,7 @@ import zipfile
 
 import pytest
 
+from edustar import jobs
 from edustar.sources import workbooks
 from edustar.sources.sheets import REVENUE_LAYOUT
 
@@ -100,7 +101,11 @@ def files(spark):
         ("landing/revenue/no_sheet.xlsx", make_workbook([header_row()], STRINGS, list_missing_sheet=True)),
         ("landing/revenue/bad_cells.xlsx", make_workbook([header_row(), (2, [_cell("A2", "12x"), _cell("E2", 99, "s")])], STRINGS)),
     ]
-    return spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
+    return workbooks.unpack(spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary"))
+
+
+def decoded(parts):
+    return workbooks.decode_rows(workbooks.with_values(workbooks.cells(parts)), REVENUE_LAYOUT).collect()
 
 
 def test_unreadable_files_are_listed(files):
@@ -116,7 +121,7 @@ def test_header_inventory_reads_the_first_listed_sheet(files):
 def test_decoded_rows(files):
     rows = {
         (r.source_file, r.sheet_row): r
-        for r in workbooks.decode_rows(files, REVENUE_LAYOUT).collect()
+        for r in decoded(files)
     }
     assert set(rows) == {(f"landing/revenue/{n}.xlsx", i) for n in "ab" for i in (1, 2, 4)} | {
         ("landing/revenue/bad_cells.xlsx", 1)
@@ -145,12 +150,12 @@ def test_reading_a_landing_folder(spark):
         fh.write("not a workbook")
     files = workbooks.read_landing_folder(spark, folder)
     assert files.count() == 1
-    rows = workbooks.decode_rows(files, REVENUE_LAYOUT).collect()
-    assert len(rows) == 3 and rows[0].source_file.endswith("/revenue/a.xlsx")
+    rows = decoded(workbooks.unpack(files))
+    assert len(rows) == 3 and rows[0].source_file == "revenue/a.xlsx"
 
 
 def test_bad_cells_are_listed_with_their_text(files):
-    found = {(r.path.rsplit("/", 1)[1], r.sheet_row, r.position, r.header, r.text) for r in workbooks.bad_cells(files).collect()}
+    found = {(r.path.rsplit("/", 1)[1], r.sheet_row, r.position, r.header, r.text) for r in workbooks.bad_cells(workbooks.with_values(workbooks.cells(files))).collect()}
     errors = {(name, 4, 3, "Date", "#DIV/0!") for name in ("a.xlsx", "b.xlsx")}
     assert found == errors | {("bad_cells.xlsx", 1, 1, "Transaction_ID", "12x"), ("bad_cells.xlsx", 1, 5, "Product Category", "99")}
 
@@ -163,4 +168,39 @@ def test_rows_without_numbers_are_counted(spark):
             data = old.read(name)
             new.writestr(name, re.sub(rb'<row r="\d+"', b"<row", data) if name.endswith("sheet2.xml") else data)
     frame = spark.createDataFrame([("landing/revenue/n.xlsx", target.getvalue())], "path string, content binary")
-    assert {(r.sheet_row, r.transaction_id) for r in workbooks.decode_rows(frame, REVENUE_LAYOUT).collect()} == {(1, 1.0), (2, 2.0)}
+    assert {(r.sheet_row, r.transaction_id) for r in decoded(workbooks.unpack(frame))} == {(1, 1.0), (2, 2.0)}
+
+
+def test_one_rule_decides_what_is_loaded_and_what_is_listed(spark, tmp_path):
+    # Made-up cells: an id in a date style is a number; booleans, 1_000 and inf are none.
+    rows = [
+        header_row(),
+        (2, [_cell("A2", "7", style=1), _cell("B2", "1", "b"), _cell("C2", "2024-05-31", "str"), _cell("D2", " -3.5 ", "str")]),
+        (3, [_cell("A3", "1_000", "str"), _cell("B3", "inf", "str"), _cell("C3", "45000"), _cell("D3", "1.2e3", "str")]),
+        (4, [_cell("A4", 8, "s"), _cell("E4", "12")]),
+        (5, ["<c r=\"A5\"/>"]),
+    ]
+    made = [("landing/revenue/a.xlsx", make_workbook(rows, STRINGS)), ("landing/other/b.xlsx", make_workbook(rows, STRINGS))]
+    made += [("landing/profiles/c.xlsx", make_workbook([header_row()], STRINGS)), ("landing/revenue/d.xlsx", b"no archive"), ("landing/revenue/e.xlsx", None)]
+    for _ in range(2):  # loading the same files again gives the same tables
+        status = jobs.load_workbooks(spark.createDataFrame(made, "path string, content binary"), str(tmp_path))
+        assert {tuple(r) for r in status.collect()} == {
+            ("landing/revenue/a.xlsx", "loaded", 3, 4),
+            ("landing/other/b.xlsx", "unused", 0, 0),
+            ("landing/profiles/c.xlsx", "empty", 0, 0),
+            ("landing/revenue/d.xlsx", "unreadable", 0, 0),
+            ("landing/revenue/e.xlsx", "unreadable", 0, 0),
+        }
+        loaded = spark.read.parquet(f"{tmp_path}/revenue_rows").orderBy("sheet_row").drop("source_file", "revenue_model", "payment_status")
+        assert [tuple(r) for r in loaded.collect()] == [
+            (1, 7.0, None, dt.datetime(2024, 5, 31), -3.5, None),
+            (2, None, None, None, 1200.0, None),
+            (3, None, None, None, None, "12"),
+        ]
+        listed = {(r.sheet_row, r.position, r.text) for r in spark.read.parquet(f"{tmp_path}/bad_cells").collect()}
+        assert listed == {(1, 2, "1"), (2, 1, "1_000"), (2, 2, "inf"), (2, 3, "45000")}
+
+
+def test_a_blank_first_row_has_no_headers(spark):
+    made = spark.createDataFrame([("a.xlsx", make_workbook([(2, header_row()[1])], STRINGS))], "path string, content binary")
+    assert workbooks.header_inventory(workbooks.unpack(made)).count() == 0
