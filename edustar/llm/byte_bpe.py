@@ -14,6 +14,7 @@ import hashlib
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from edustar.llm.pretokens import PieceCache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_LETTER = 0x4E00  # byte b is written as the character with this code plus b: letters that no rule rewrites
-CODED = "n_tokens long, ids_sha256 string, decoded_sha256 string, decoded binary"
+CODED = "n_tokens long, ids_sha256 string, decoded_sha256 string, decoded binary, ids array<int>"
+CACHE_ENTRIES = 200_000  # pieces that a task keeps, about 60 MB
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -93,12 +95,13 @@ class ByteBPE:
         return b"".join([self.entries[n] for n in ids])
 
 
-def coded(text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN, keep_decoded: bool = False) -> Column:
+def coded(text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN, keep_decoded: bool = False, keep_ids: bool = False) -> Column:
     """Encode and decode a text column.
 
     Returns a struct: ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
-    by commas), ``decoded_sha256`` and, if ``keep_decoded``, the ``decoded``
-    bytes. A null text counts as empty and has no tokens.
+    by commas), ``decoded_sha256`` and, if asked for, the ``decoded`` bytes and
+    the ``ids``. A null text counts as empty and has no tokens. Repeated rows
+    are coded alike, and an empty table stays empty.
     """
     entries = read_ranks(rank_file)
     model = build_model(entries)
@@ -110,18 +113,20 @@ def coded(text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN, keep
             ids = bpe.encode_pieces(pieces)
             return [(len(i), ("%d," * len(i) % tuple(i)).encode(), bpe.decode(i)) for i in ids]
 
-        cache = PieceCache(describe)
+        cache = PieceCache(describe, CACHE_ENTRIES)
         for texts in batches:
-            counts, ids, decoded, kept = [], [], [], []
+            counts, ids, decoded, kept, numbers = [], [], [], [], []
             for text in texts:
                 parts = cache(text.as_py() or "")
                 lengths, names, data = zip(*parts) if parts else ((), (), ())
                 counts.append(sum(lengths))
-                ids.append(hashlib.sha256(b"".join(names)[:-1]).hexdigest())
+                names = b"".join(names)[:-1]
+                ids.append(hashlib.sha256(names).hexdigest())
+                numbers.append(np.fromstring(names, np.int32, sep=",") if keep_ids and names else np.zeros(0, np.int32) if keep_ids else None)
                 data = b"".join(data)
                 decoded.append(hashlib.sha256(data).hexdigest())
                 kept.append(data if keep_decoded else None)
-            columns = [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string()), pa.array(kept, pa.binary())]
-            yield pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256", "decoded"])
+            columns = [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string()), pa.array(kept, pa.binary()), pa.array(numbers, pa.list_(pa.int32()))]
+            yield pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256", "decoded", "ids"])
 
     return arrow_udf(run, CODED)(F.col(text) if isinstance(text, str) else text)

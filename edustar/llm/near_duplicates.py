@@ -204,8 +204,11 @@ def _apart(percent: int, tries: int):
 
 
 def pairs_apart(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int, tries: int) -> DataFrame:
-    """Candidates that share a large bucket but no component yet: ``a`` < ``b``, and whether there are ``more`` than ``tries``."""
-    rows = _labelled(large, labels, "id", "component")
+    """Candidates that share a large bucket but no component yet: ``a`` < ``b``, and whether there are ``more`` than ``tries``.
+
+    ``large`` has the ``keys`` of all large buckets that each set is in, so its component is looked up once.
+    """
+    rows = _labelled(large, labels, "id", "component").select("id", "component", F.explode("keys").alias("key"))
     parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("key").agg(
         F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("parts")
@@ -247,7 +250,7 @@ def similar_components(texts: DataFrame, sets: DataFrame, shingle_words: int, pe
     best = pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
     tested = materialize(best.select("best.a", "b"))
     labels = components(confirmed_links(texts, tested, shingle_words, percent))
-    large = shared.where(F.col("size") > SMALL_BUCKET)
+    large = materialize(shared.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(F.collect_list("key").alias("keys")))  # HALVES ** 2 keys at most
     tries, more = FIRST_TRIES, True
     while more:
         rest = _labelled(_labelled(pairs, labels, "a", "label_a"), labels, "b", "label_b").where("label_a != label_b")

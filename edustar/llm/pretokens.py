@@ -18,10 +18,15 @@ WHITE = "\t-\r \x85\xa0  -     　"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ʯ"
 PIECES = re.compile(f"[{WHITE}]*+(?:[{LETTERS}]++(?![^.,;:!?{WHITE}])|[^{WHITE}]+)|[{WHITE}]+")
 CACHE_ENTRIES = 600_000
+LONGEST_KEPT = 64  # characters; longer pieces rarely repeat and would make the size of a full cache unknown
 
 
 class PieceCache:
-    """Looks pieces up and encodes those not seen yet; forgets everything when full, so memory stays bounded."""
+    """Looks pieces up and encodes those not seen yet.
+
+    Long pieces are never kept, and everything is forgotten when ``entries``
+    pieces are, so memory stays bounded.
+    """
 
     def __init__(self, encode: Callable[[Sequence[str]], Sequence[Any]], entries: int = CACHE_ENTRIES):
         self.encode, self.entries, self.known = encode, entries, {}
@@ -29,11 +34,12 @@ class PieceCache:
     def __call__(self, text: str) -> list[Any]:
         """What ``encode`` gives for each piece of the text, in order."""
         pieces = PIECES.findall(text)
-        known = self.known
+        known, once = self.known, {}
         new = list({p for p in pieces if p not in known})
         if new:
             if len(known) + len(new) > self.entries:
                 known.clear()
                 new = list(set(pieces))
-            known.update(zip(new, self.encode(new)))
-        return [known[p] for p in pieces]
+            for piece, found in zip(new, self.encode(new)):
+                (known if len(piece) <= LONGEST_KEPT else once)[piece] = found
+        return [known[p] if p in known else once[p] for p in pieces] if once else [known[p] for p in pieces]
