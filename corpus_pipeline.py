@@ -1,9 +1,13 @@
 """Preparing a text corpus for training, stage by stage.
 
 Each stage takes the documents that the stage before it kept and returns
-documents with the same columns; the last one returns token counts and
-checksums of the tokenized texts. Between stages the documents are written as Parquet and read
-again, so a lost executor never sends the work back to the start.
+documents with the same columns; the last one returns their token ids. Between
+stages the documents are written as Parquet and read again, so a lost executor
+never sends the work back to the start.
+
+Null and empty texts have no words and go in the first stage. Repeated rows are
+equal texts. Rows with a null id or source are treated like any others. An empty
+table passes through all stages; columns that no stage knows stay until the last.
 """
 
 from __future__ import annotations
@@ -37,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode with byte-level BPE and decode again."""
-    coded = byte_bpe.coded(F.col("text").cast("string"), tokenizer_path(BPE_RANKS))
-    return docs.select("doc_id", "source", coded.alias("c")).select("doc_id", "source", "c.n_tokens", "c.ids_sha256", "c.decoded_sha256")
+    """The token ids of every text under byte-level BPE, and a checksum of the text that they decode to."""
+    coded = byte_bpe.coded(F.col("text").cast("string"), tokenizer_path(BPE_RANKS), keep_ids=True)
+    return docs.select("doc_id", "source", coded.alias("c")).select("doc_id", "source", "c.n_tokens", "c.ids", "c.decoded_sha256")
 
 
 STAGES = [
