@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from edustar.llm.pretokens import PieceCache
+from edustar.llm.workers import returns_memory
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIRST_LETTER = 0x4E00  # byte b is written as the character with this code plus b: letters that no rule rewrites
 CODED = "n_tokens long, ids_sha256 string, decoded_sha256 string, decoded binary, ids array<int>"
-CACHE_ENTRIES = 200_000  # pieces that a task keeps, about 60 MB
+CACHE_ENTRIES = 100_000  # pieces that a task keeps, about 30 MB
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -106,6 +107,7 @@ def coded(text: Column | str, rank_file: str, pattern: str = SPLIT_PATTERN, keep
     entries = read_ranks(rank_file)
     model = build_model(entries)
 
+    @returns_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBPE(entries, model, pattern)
 

@@ -27,6 +27,7 @@ from pyspark.sql.functions import arrow_udf
 
 from edustar.llm.filters import anti_join
 from edustar.llm.storage import free_name, materialize
+from edustar.llm.workers import returns_memory
 
 BLOCK_BYTES = 4096
 PAIR_BYTES = 16  # two names of eight bytes
@@ -110,7 +111,7 @@ def name_blocks(documents: DataFrame, width: int) -> DataFrame:
     loss of an executor, they would have other names, and maybe other documents,
     than their rows that are already shuffled.
     """
-    blocks = documents.mapInArrow(lambda batches: _stretches(batches, width), "stretch string, block binary, uses binary, ids array<long>, digests array<string>")
+    blocks = documents.mapInArrow(returns_memory(lambda batches: _stretches(batches, width)), "stretch string, block binary, uses binary, ids array<long>, digests array<string>")
     blocks = materialize(blocks)
     named = (
         blocks.repartition("block")

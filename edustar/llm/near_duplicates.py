@@ -34,6 +34,7 @@ from pyspark.sql.functions import arrow_udf
 from edustar.llm.components import components
 from edustar.llm.filters import anti_join, may_be_in
 from edustar.llm.storage import materialize
+from edustar.llm.workers import returns_memory
 from edustar.llm.words import WordHasher, mix, row_slices, windows
 
 HALVES = 8  # half keys in each of the two collections
@@ -112,6 +113,7 @@ def _sketch_rows(texts: pa.Array, hasher: WordHasher, width: int) -> pa.StructAr
 
 
 def _sketcher(width: int):
+    @returns_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for texts in batches:
@@ -122,6 +124,7 @@ def _sketcher(width: int):
 
 
 def _similar(width: int, percent: int):
+    @returns_memory
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for a, b in batches:

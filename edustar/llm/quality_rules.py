@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from edustar.llm.storage import free_name
+from edustar.llm.workers import returns_memory
 from edustar.llm.words import WordHasher, mix, row_slices, text_bytes, windows
 
 MAX_REJECTED = 0.05  # most good texts that all rules together may reject in a stratum
@@ -77,6 +78,7 @@ def _measure(texts: pa.Array, hasher: WordHasher, tables: dict[str, np.ndarray])
 def text_counts(text: Column) -> Column:
     """Counts of words, characters, symbols and repetitions of a text (null: zeros), as a struct."""
 
+    @returns_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(lower=False)
         codes = np.arange(256)

@@ -28,6 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 from edustar.llm.components import components
 from edustar.llm.storage import materialize
+from edustar.llm.workers import returns_memory
 
 SEED = 42
 SEGMENTS = 4
@@ -64,6 +65,7 @@ def text_fingerprint(text: bytes, width: int) -> int:
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """The SimHash fingerprint of a text column as a long (null: zero)."""
 
+    @returns_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [text_fingerprint((t.as_py() or "").encode(), shingle_words) for t in texts]
