@@ -18,7 +18,7 @@ from edustar.operators import clean, columns, reports
 from edustar.operators.dedupe import keep_first
 from edustar.operators.joins import enrich
 from edustar.operators.sampling import sample_exact
-from edustar.plans import learners, ledger, merges, model, preview, publish, quality, sales_reports, star
+from edustar.plans import follow_up, learner_store, learners, ledger, merges, model, preview, publish, quality, sales_reports, star
 from edustar.session import materialize, output_dir, write_table
 from edustar.sources import workbooks
 from edustar.sources.sheets import (
@@ -505,6 +505,27 @@ def sales_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.update_ledger(earlier, path)
 
 
+def _first_file(profiles: DataFrame) -> Column:
+    """Whether a profile row comes from the first profile file by name."""
+    return F.col("source_file") == F.lit(profiles.agg(F.min("source_file")).first()[0])
+
+
+def late_profile_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star schema without the first profile file, deliver that file late, and list what it corrects."""
+    revenue, profiles = _tables(spark, folder)
+    late, out = _first_file(profiles), output_dir(spark, "learners")
+    learner_store.create_store(revenue, profiles.where(~late), out)
+    return learner_store.deliver_profiles(profiles.where(late), out)
+
+
+def learner_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store sheets and star schema, remove the learners of the first profile file, and count rows before and after."""
+    revenue, profiles = _tables(spark, folder)
+    out = output_dir(spark, "learners")
+    learner_store.create_store(revenue, profiles, out)
+    return learner_store.erase_learners(profiles.where(_first_file(profiles)), out)
+
+
 # ---------------------------------------------------------------- workbooks
 
 
@@ -716,3 +737,23 @@ def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
 def buyer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How many learners buy again, per month of first purchase and months since then."""
     return learners.buyer_retention(read_revenue_rows(spark, folder))
+
+
+def _current_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest export of each transaction, as in the sales ledger."""
+    return ledger.latest_exports(ledger.sales_exports(read_revenue_rows(spark, folder)))
+
+
+def revenue_by_learner_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and buyers by region, age group and product category, with every subtotal."""
+    return follow_up.revenue_by_group(_current_sales(spark, folder), user_dimension(spark, folder))
+
+
+def unpaid_sales_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and pending payments, with the later purchase that settled them, if any."""
+    return follow_up.unpaid_sales(materialize(_current_sales(spark, folder)))
+
+
+def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of product categories that many learners buy."""
+    return follow_up.bundles(_current_sales(spark, folder))

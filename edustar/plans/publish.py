@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edustar.session import remove_own
+
 VERSIONS = "number long, version string, tables array<string>"
 
 
@@ -28,11 +30,6 @@ def _current(spark: SparkSession, folder: str):
     return published.orderBy(F.desc("number"), F.desc("version")).first()
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def publish_tables(spark: SparkSession, folder: str, write: Callable[[str], list[str]]) -> DataFrame:
     """Make the tables that ``write`` puts under the path it is given the current version of ``folder``.
 
@@ -47,7 +44,7 @@ def publish_tables(spark: SparkSession, folder: str, write: Callable[[str], list
         row = (before["number"] + 1 if before else 0, version, names)
         spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(f"{folder}/published")
     except BaseException:
-        _remove(spark, path)  # made in this run, and nobody knows of it
+        remove_own(spark, path)  # made in this run, and nobody knows of it
         raise
     found = []
     for name in names:

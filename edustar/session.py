@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +96,23 @@ def materialize(df):
     return df.sparkSession.read.parquet(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder of written tables; only for folders that the caller made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def short_lived(df):
+    """Like ``materialize``, but the written table is removed at the end of the ``with`` block."""
+    path = output_dir(df.sparkSession, "short-lived")
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        remove_own(df.sparkSession, path)
+
+
 def write_table(df, path: str, partition_by: list[str] | None = None):
     """Write a DataFrame as parquet (replacing what was there) and return the table read back."""
     writer = df.write.mode("overwrite")
