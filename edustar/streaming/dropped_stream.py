@@ -11,16 +11,14 @@ from pyspark.sql import SparkSession
 
 from edustar.plans.quality import rejected_sales
 from edustar.sources.sheets import REVENUE_SCHEMA
+from edustar.streaming.landing import arriving_rows
 
 
-def run_dropped_stream(spark: SparkSession, revenue_dir: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> None:
+def run_dropped_stream(
+    spark: SparkSession, revenue_dir: str, out: str, checkpoint: str, files_per_trigger: int | None = None
+) -> None:
     """Process every revenue file now in ``revenue_dir`` (resuming from ``checkpoint``) into ``out``."""
-    rows = (
-        spark.readStream.schema(REVENUE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(revenue_dir)
-    )
+    rows = arriving_rows(spark, REVENUE_SCHEMA, revenue_dir, files_per_trigger)
     query = (
         rejected_sales(rows)
         .writeStream.format("parquet")
