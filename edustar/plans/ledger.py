@@ -5,8 +5,9 @@ sheet row). That comparison gives the same ledger whatever the order in which
 files arrive and however often they are repeated.
 
 The ledger is divided by a hash of the transaction id. An update reads and
-rewrites only the parts that its transactions fall into, and reduces its rows
-to one for each transaction before they are compared with the ledger's.
+rewrites only the parts that its transactions fall into. New sales and the rows
+of those parts are shuffled once, straight to the tasks that write the parts;
+Spark moves new parts into place after all of them are written.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ from pyspark.sql import functions as F
 from edustar.operators.clean import cast_keys, fill_category, fill_numeric, require_keys
 from edustar.operators.columns import normalize_headers, rename_exact
 from edustar.plans.star import LEFT_KEY, RIGHT_KEY, revenue_sheet
-from edustar.session import materialize
 
 POSITION = ["source_file", "sheet_row"]
 VALUES = ["date", "user_id", "price_pkr", "product_category", "revenue_model", "payment_status"]
-PART_ROWS = 5_000_000  # transactions in a part when the ledger is created
+PART_ROWS = 5_000_000  # sales in a part when the ledger is created
+SLICES = 32  # tasks, and files, that share a part
 
 
-def latest_exports(rows: DataFrame) -> DataFrame:
-    """The last row of each transaction in sheet order, kept whole."""
-    last = rows.groupBy("transaction_id").agg(F.max(F.struct(*POSITION, *VALUES)).alias("last"))
-    return last.select("transaction_id", *(f"last.{c}" for c in POSITION + VALUES))
+def latest_exports(rows: DataFrame, *derived: str) -> DataFrame:
+    """The last row of each transaction in sheet order, kept whole, with columns ``derived`` from the transaction id."""
+    last = rows.groupBy("transaction_id", *derived).agg(F.max(F.struct(*POSITION, *VALUES)).alias("last"))
+    return last.select("transaction_id", *(f"last.{c}" for c in POSITION + VALUES), *derived)
 
 
 def sales_exports(revenue_rows: DataFrame) -> DataFrame:
@@ -49,20 +50,21 @@ def update_ledger(revenue_rows: DataFrame, path: str, parts: int | None = None)
     the first delivery. It is stored with the ledger and stays the same.
     """
     spark = revenue_rows.sparkSession
-    fresh = materialize(latest_exports(sales_exports(revenue_rows)))
+    exports = sales_exports(revenue_rows)
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:
         existing = None
     if existing is not None:
         parts = existing.select("parts").first()["parts"]
-    parts = parts or 1 + fresh.count() // PART_ROWS
-    fresh = fresh.withColumn("part", F.pmod(F.xxhash64("transaction_id"), F.lit(parts)).cast("int"))
+    parts = parts or 1 + exports.count() // PART_ROWS
+    part = F.pmod(F.xxhash64("transaction_id"), F.lit(parts)).cast("int")
     if existing is not None:
-        touched = [row["part"] for row in fresh.select("part").distinct().collect()]  # at most ``parts`` numbers
-        kept = existing.where(F.col("part").isin(touched)).select("transaction_id", *POSITION, *VALUES)
-        merged = latest_exports(kept.unionByName(fresh.drop("part")))
-        fresh = materialize(merged).withColumn("part", F.pmod(F.xxhash64("transaction_id"), F.lit(parts)).cast("int"))
-    writer = fresh.withColumn("parts", F.lit(parts)).repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        touched = [row["part"] for row in exports.select(part.alias("part")).distinct().collect()]  # at most ``parts`` numbers
+        kept = existing.where(F.col("part").isin(touched))
+        exports = exports.unionByName(kept.select(*exports.columns))
+    placed = exports.withColumns({"part": part, "slice": F.pmod(F.hash("transaction_id"), F.lit(SLICES))})
+    merged = latest_exports(placed.repartition(parts * SLICES, "part", "slice"), "part", "slice").drop("slice")
+    writer = merged.withColumn("parts", F.lit(parts)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("part").parquet(path)
     return read_ledger(spark, path)

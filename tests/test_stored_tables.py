@@ -58,6 +58,15 @@ def test_files_in_any_order_and_repeated_give_one_ledger(spark, odd, tmp_path):
     assert {r[0] for r in whole} == fact_ids and len(whole) == len(fact_ids)
 
 
+def test_a_part_of_the_ledger_is_written_by_several_tasks(spark, sf0001, tmp_path):
+    path = f"{tmp_path}/sales"
+    rows = read_revenue_rows(spark, sf0001)
+    for _ in range(2):
+        ledger.update_ledger(rows, path)
+        assert [name for name in os.listdir(path) if name.startswith("part=")] == ["part=0"]
+        assert len([name for name in os.listdir(f"{path}/part=0") if name.endswith(".parquet")]) > 1
+
+
 def test_returning_to_old_values_is_a_new_version(spark):
     def row(at: int, user: float | None, region: str | None):
         return ("a.xlsx", at, user, "13-15", None, region, "Board", "Maths", "x", 1.0)
