@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from edustar.sources.sheets import REVENUE_SCHEMA
+from edustar.sources.sheets import PROFILE_SCHEMA, REVENUE_SCHEMA
 from edustar.streaming.dropped_stream import run_dropped_stream
+from edustar.streaming.star_stream import AGE_SCHEMA, run_star_stream
 
 FILES = 6
 _DAY = dt.datetime(2024, 5, 1)
@@ -38,3 +39,12 @@ def test_a_number_of_files_can_bound_a_batch(spark, landing):
     run_dropped_stream(spark, f"{landing}/sales", f"{landing}/out", f"{landing}/checkpoint", files_per_trigger=3)
     assert _batches(f"{landing}/checkpoint") == 2
     assert spark.read.parquet(f"{landing}/out").count() == FILES
+
+
+def test_users_per_age_group_of_small_files_take_one_batch(spark, landing):
+    for i in range(FILES):
+        profile = (f"p{i}", 1, float(i), "13-15" if i % 3 else "16-18", None, "Sindh", "Board", "Maths", "Video", 5.0)
+        spark.createDataFrame([profile], PROFILE_SCHEMA).coalesce(1).write.parquet(f"{landing}/profiles/{i}")
+    state = run_star_stream(spark, f"{landing}/sales", f"{landing}/profiles", f"{landing}/state")
+    assert _batches(state.path("_checkpoint")) == 1
+    assert sorted(map(tuple, state.table(spark, "age_group_counts", AGE_SCHEMA).collect())) == [("13-15", 4), ("16-18", 2)]
