@@ -9,42 +9,53 @@ import pytest
 
 from edustar.sources.sheets import PROFILE_SCHEMA, REVENUE_SCHEMA
 from edustar.streaming.dropped_stream import run_dropped_stream
-from edustar.streaming.star_stream import AGE_SCHEMA, run_star_stream
+from edustar.streaming.star_stream import AGE_SCHEMA, HISTOGRAM_SCHEMA, run_star_stream
 
 FILES = 6
 _DAY = dt.datetime(2024, 5, 1)
 
 
-@pytest.fixture
-def landing(spark, tmp_path):
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
     """Six small files of made-up sales; the second sale of each lacks a date."""
-    sales_dir = f"{tmp_path}/sales"
+    folder = tmp_path_factory.mktemp("landing")
     for i in range(FILES):
         sales = [(f"s{i}", row, float(row), float(i), None if row else _DAY, 10.0 * i, "Course", "Once", "Completed") for row in range(2)]
-        spark.createDataFrame(sales, REVENUE_SCHEMA).coalesce(1).write.parquet(f"{sales_dir}/{i}")
-    return str(tmp_path)
+        spark.createDataFrame(sales, REVENUE_SCHEMA).coalesce(1).write.parquet(f"{folder}/sales/{i}")
+    return str(folder)
 
 
 def _batches(checkpoint: str) -> int:
     return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
 
 
-def test_small_files_are_quarantined_in_one_batch(spark, landing):
-    run_dropped_stream(spark, f"{landing}/sales", f"{landing}/out", f"{landing}/checkpoint")
-    assert _batches(f"{landing}/checkpoint") == 1
-    assert spark.read.parquet(f"{landing}/out").count() == FILES
+def test_small_files_are_quarantined_in_one_batch(spark, landing, tmp_path):
+    run_dropped_stream(spark, f"{landing}/sales", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert _batches(f"{tmp_path}/checkpoint") == 1
+    assert spark.read.parquet(f"{tmp_path}/out").count() == FILES
 
 
-def test_a_number_of_files_can_bound_a_batch(spark, landing):
-    run_dropped_stream(spark, f"{landing}/sales", f"{landing}/out", f"{landing}/checkpoint", files_per_trigger=3)
-    assert _batches(f"{landing}/checkpoint") == 2
-    assert spark.read.parquet(f"{landing}/out").count() == FILES
+def test_a_number_of_files_can_bound_a_batch(spark, landing, tmp_path):
+    run_dropped_stream(spark, f"{landing}/sales", f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_trigger=3)
+    assert _batches(f"{tmp_path}/checkpoint") == 2
+    assert spark.read.parquet(f"{tmp_path}/out").count() == FILES
 
 
-def test_users_per_age_group_of_small_files_take_one_batch(spark, landing):
+@pytest.fixture(scope="module")
+def star(spark, landing):
+    """The star schema after a stream over the sales and six small files with a made-up profile each."""
     for i in range(FILES):
         profile = (f"p{i}", 1, float(i), "13-15" if i % 3 else "16-18", None, "Sindh", "Board", "Maths", "Video", 5.0)
         spark.createDataFrame([profile], PROFILE_SCHEMA).coalesce(1).write.parquet(f"{landing}/profiles/{i}")
-    state = run_star_stream(spark, f"{landing}/sales", f"{landing}/profiles", f"{landing}/state")
-    assert _batches(state.path("_checkpoint")) == 1
-    assert sorted(map(tuple, state.table(spark, "age_group_counts", AGE_SCHEMA).collect())) == [("13-15", 4), ("16-18", 2)]
+    return run_star_stream(spark, f"{landing}/sales", f"{landing}/profiles", f"{landing}/state")
+
+
+def test_users_per_age_group_of_small_files_take_one_batch(spark, star):
+    assert _batches(star.path("_checkpoint")) == 1
+    assert sorted(map(tuple, star.table(spark, "age_group_counts", AGE_SCHEMA).collect())) == [("13-15", 4), ("16-18", 2)]
+
+
+def test_price_histogram_of_small_files_takes_one_batch(spark, star):
+    assert _batches(star.path("_checkpoint")) == 1
+    bins = star.table(spark, "price_histogram", HISTOGRAM_SCHEMA).where("count > 0").collect()
+    assert sorted((row["bin"], row["count"]) for row in bins) == [(n, 1) for n in (0, 4, 8, 12, 16, 19)]
