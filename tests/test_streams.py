@@ -59,3 +59,8 @@ def test_price_histogram_of_small_files_takes_one_batch(spark, star):
     assert _batches(star.path("_checkpoint")) == 1
     bins = star.table(spark, "price_histogram", HISTOGRAM_SCHEMA).where("count > 0").collect()
     assert sorted((row["bin"], row["count"]) for row in bins) == [(n, 1) for n in (0, 4, 8, 12, 16, 19)]
+
+
+def test_fact_rows_of_small_files_take_one_batch(spark, star):
+    assert _batches(star.path("_checkpoint")) == 1
+    assert sorted(map(tuple, star.fact(spark).collect())) == [(_DAY, 0, 10.0 * i, 5.0, i, "Course") for i in range(FILES)]
