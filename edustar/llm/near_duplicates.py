@@ -13,9 +13,10 @@ first compared with a few pivots: the members whose other buckets are largest,
 which are those closest to everything else in their group (of equals, the
 smallest id: originals tend to come before their copies). Each set is then
 confirmed against its most promising candidate alone, which already joins most
-groups. Only what is still apart is looked at again: other candidates, and in
-large buckets all members against those outside the bucket's main component,
-in blocks of bounded size. A candidate is left out only if it can't be a link:
+groups. In large buckets, blocks of members then look for what would join their
+components, with one candidate for each pair of components. Only what is still
+apart is looked at again: other candidates, and in large buckets all members
+against those outside the bucket's main component, in blocks of bounded size. A candidate is left out only if it can't be a link:
 each set has a bit map holding the parity of its shingles by hash range, and two
 sets differ in at least as many shingles as their maps differ in bits. Every
 link is confirmed on the full sets.
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -186,16 +187,39 @@ def _labelled(rows: DataFrame, labels: DataFrame, column: str, label: str) -> Da
     return rows.join(known, column, "left").withColumn(label, F.coalesce(label, column))
 
 
+def _columns(table: pa.Table) -> list[np.ndarray]:
+    return [*(table.column(c).to_numpy() for c in ("id", "component", "n_shingles")), _maps(table.column("parity"))]
+
+
+def _joining(percent: int):
+    """Candidates that would join the components in one block, each pair of components at most once."""
+
+    def run(members: pa.Table) -> pa.Table:
+        ids, component, size, maps = _columns(members)
+        component = component.copy()
+        out = []
+        for n in range(len(ids)):
+            other = np.flatnonzero(component != component[n])
+            distance = np.bitwise_count(maps[other] ^ maps[n]).sum(1, dtype=np.int64)
+            near = distance * (100 + percent) <= (size[other] + size[n]) * (100 - percent)
+            other, distance = other[near], distance[near]
+            other = other[np.lexsort((ids[other], distance))]
+            parts, nearest = np.unique(component[other], return_index=True)
+            out.extend((min(ids[n], one), max(ids[n], one)) for one in ids[other[nearest]])
+            component[np.isin(component, parts)] = component[n]
+        a, b = zip(*out) if out else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def _apart(percent: int, tries: int):
     """Candidates among the members of one block, for rows outside the bucket's main component."""
 
     def run(outside: pa.Table, members: pa.Table) -> pa.Table:
-        def columns(table: pa.Table) -> list[np.ndarray]:
-            return [*(table.column(c).to_numpy() for c in ("id", "component", "n_shingles")), _maps(table.column("parity"))]
-
-        ids, component, size, maps = columns(members)
+        ids, component, size, maps = _columns(members)
         out = []
-        for one, its, n, bits in zip(*columns(outside)) if len(ids) else ():
+        for one, its, n, bits in zip(*_columns(outside)) if len(ids) else ():
             distance = np.bitwise_count(maps ^ bits).sum(1, dtype=np.int64)
             found = np.flatnonzero((distance * (100 + percent) <= (size + n) * (100 - percent)) & (component != its))
             best = found[np.lexsort((ids[found], distance[found]))[:tries]]
@@ -206,8 +230,13 @@ def _apart(percent: int, tries: int):
     return run
 
 
-def pairs_apart(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int, tries: int) -> DataFrame:
-    """Candidates that share a large bucket but no component yet: ``a`` < ``b``, and whether there are ``more`` than ``tries``.
+def _own(count: str) -> Column:
+    """The block of a member, of as many as the column ``count`` says."""
+    return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+
+def mixed_buckets(large: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of large buckets that hold several components, with the bucket's ``main`` one and its numbers of blocks.
 
     ``large`` has the ``keys`` of all large buckets that each set is in, so its component is looked up once.
     """
@@ -218,18 +247,32 @@ def pairs_apart(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: i
     ).where("parts > 1")
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     groups = F.ceil((F.col("members") - F.col("main.n")) / BLOCK_ROWS).cast("int")
-    mixed = mixed.select("key", F.col("main.component").alias("main"), blocks.alias("blocks"), groups.alias("groups"))
-    rows = materialize(rows.select("key", "id", "component").join(mixed, "key").join(sets.select("id", "n_shingles", "parity"), "id"))
+    mixed = mixed.select("key", "members", F.col("main.component").alias("main"), blocks.alias("blocks"), groups.alias("groups"))
+    return rows.select("key", "id", "component").join(mixed, "key")
+
+
+def joining_pairs(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``a`` < ``b`` that would join the components of large buckets, fewer than there are members.
 
-    def own(count: str):
-        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    Each set outside a main component counts on its largest bucket, and is compared within one block of it.
+    """
+    rows = materialize(mixed_buckets(large, labels))
+    largest = rows.where("component != main").groupBy("id").agg(F.max(F.struct("members", "key")).alias("largest"))
+    rows = rows.join(largest.select("largest.key").distinct(), "key").join(sets.select("id", "n_shingles", "parity"), "id")
+    members = rows.select("key", _own("blocks").alias("m"), "id", "component", "n_shingles", "parity")
+    return members.groupBy("key", "m").applyInArrow(_joining(percent), "a long, b long").distinct()
+
+
+def pairs_apart(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int, tries: int) -> DataFrame:
+    """Candidates that share a large bucket but no component yet: ``a`` < ``b``, and whether there are ``more`` than ``tries``."""
+    rows = materialize(mixed_buckets(large, labels).join(sets.select("id", "n_shingles", "parity"), "id"))
 
     def every(count: str):
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     columns = ["key", "id", "component", "n_shingles", "parity"]
-    outside = rows.where("component != main").select(*columns, own("groups").alias("g"), every("blocks").alias("m"))
-    members = rows.select(*columns, every("groups").alias("g"), own("blocks").alias("m"))
+    outside = rows.where("component != main").select(*columns, _own("groups").alias("g"), every("blocks").alias("m"))
+    members = rows.select(*columns, every("groups").alias("g"), _own("blocks").alias("m"))
     found = outside.groupBy("key", "g", "m").cogroup(members.groupBy("key", "g", "m")).applyInArrow(
         _apart(percent, tries), "a long, b long, more boolean"
     )
@@ -254,6 +297,9 @@ def similar_components(texts: DataFrame, sets: DataFrame, shingle_words: int, pe
     tested = materialize(best.select("best.a", "b"))
     labels = components(confirmed_links(texts, tested, shingle_words, percent))
     large = materialize(shared.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(F.collect_list("key").alias("keys")))  # HALVES ** 2 keys at most
+    joining = materialize(joining_pairs(sets, large, labels, percent).join(tested, ["a", "b"], "left_anti"))
+    tested = tested.unionByName(joining)
+    labels = components(labels.union(confirmed_links(texts, joining, shingle_words, percent)))
     tries, more = FIRST_TRIES, True
     while more:
         rest = _labelled(_labelled(pairs, labels, "a", "label_a"), labels, "b", "label_b").where("label_a != label_b")

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,20 @@ def test_links_that_no_pivot_carries_are_found(spark):
     assert {r["doc_id"]: r["component_id"] for r in result.collect()} == dict(enumerate(parent))
 
 
+def test_candidates_that_join_a_block_grow_with_its_members():
+    rng = np.random.default_rng(2)
+    for n in (50, 400):
+        maps = [row.tobytes() for row in np.repeat(rng.integers(0, 1 << 64, (2, near_duplicates.PARITY_WORDS), np.uint64), n // 2, axis=0)]
+        block = pa.table({"id": range(n), "component": range(n), "n_shingles": [200] * n, "parity": maps})
+        pairs = near_duplicates._joining(80)(block).to_pylist()
+        parent = list(range(n))
+        for pair in pairs:
+            low, high = sorted((parent[pair["a"]], parent[pair["b"]]))
+            parent = [low if p == high else p for p in parent]
+        assert len(pairs) == n - 2
+        assert parent == [0] * (n // 2) + [n // 2] * (n // 2)
+
+
 def test_parity_maps_never_differ_more_than_the_sets():
     rng = np.random.default_rng(1)
     pool = np.unique(rng.integers(0, 1 << 64, 9000, np.uint64))
